@@ -7,11 +7,18 @@ Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``submits.parquet``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, rfm
+from userpulse.plans import activity, rfm, training
 from userpulse.sources import readers
 
+# Scoring date of the published scores, and the label cutoff 14 days before it.
+SCORE_DAY = dt.date(2025, 1, 30)
+CUTOFF = dt.date(2025, 1, 16)
+TOP_K = 100
+
 
 def _submits(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_submits(spark, data_dir)
@@ -97,3 +104,51 @@ def avg_submits_available_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.churn_rate_by_day(_submits(spark, data_dir))
+
+
+def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.read_tasks(spark, data_dir)
+
+
+def daily_task_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.daily_task_rollup(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.training_set_sorted(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.training_set(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def training_set_mature(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return training.mature(_training(spark, data_dir), cutoff)
+
+
+def training_file_shape(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return training.training_file_shape(spark, training.mature(_training(spark, data_dir), cutoff))
+
+
+def label_balance(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return training.label_balance(_training(spark, data_dir), cutoff)
+
+
+def churn_score(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY) -> DataFrame:
+    return training.churn_score(_submits(spark, data_dir), _tasks(spark, data_dir), score_day)
+
+
+def churn_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.churn_score_history(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def churn_class_on_day(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY) -> DataFrame:
+    return training.with_class(churn_score(spark, data_dir, score_day))
+
+
+def top_churn_risk(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY, k: int = TOP_K) -> DataFrame:
+    return training.top_churn_risk(churn_score(spark, data_dir, score_day), k)
+
+
+def fixed_weight_evaluation(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return training.fixed_weight_evaluation(spark, _training(spark, data_dir), cutoff)
