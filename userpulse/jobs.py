@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, rfm, training
+from userpulse.plans import activity, behaviour, rfm, training
 from userpulse.sources import readers
 
 # Scoring date of the published scores, and the label cutoff 14 days before it.
@@ -152,3 +152,35 @@ def top_churn_risk(spark: SparkSession, data_dir: str, score_day: dt.date = SCOR
 
 def fixed_weight_evaluation(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     return training.fixed_weight_evaluation(spark, _training(spark, data_dir), cutoff)
+
+
+def behaviour_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.behaviour_streaks(_submits(spark, data_dir))
+
+
+def behaviour_task_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.behaviour_task_mix(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.set_a(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def behaviour_score(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY) -> DataFrame:
+    return behaviour.behaviour_score(_submits(spark, data_dir), _tasks(spark, data_dir), score_day)
+
+
+def behaviour_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.behaviour_score_history(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def level_growth_14d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.level_growth(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def task_completion_rate_14d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.task_completion_rate(_submits(spark, data_dir))
+
+
+def approx_distinct_tasks_14d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.approx_distinct_tasks(_submits(spark, data_dir))

@@ -71,7 +71,7 @@ class Calendar:
 
 
 def expand_panel(
-    measures: DataFrame,
+    measures: DataFrame | list[DataFrame],
     calendar: Calendar,
     kind: str = OBSERVED,
     users: DataFrame | None = None,
@@ -83,29 +83,48 @@ def expand_panel(
 ) -> DataFrame:
     """Dense ``(user_id, day)`` panel over a calendar.
 
-    ``measures`` is keyed uniquely by ``(user_id, day)``. Every user in ``measures`` (and in
-    ``users`` if given) gets one row per calendar date, including dates before their first
-    activity. Columns listed in ``fill`` take the given value where the user has no
-    measures row; ``present`` names a boolean that says whether a measures row existed.
-    ``until`` cuts the calendar (features that look only backwards can stop at a scoring
-    date), and ``lead_days`` starts the expansion that many days before the calendar so
-    that calendar-day windows can see activity just before the log begins.
+    ``measures`` is one DataFrame, or several, each keyed uniquely by ``(user_id, day)``
+    and with distinct measure column names. Every user in them (and in ``users`` if given)
+    gets one row per calendar date, including dates before their first activity. Several
+    frames are gathered in the same per-user grouping, so they need no join. Columns
+    listed in ``fill`` take the given value where a frame has no row for the user-day;
+    ``present`` names a boolean saying whether the first frame had one. ``until`` cuts the
+    calendar (features that look only backwards can stop at a scoring date), and
+    ``lead_days`` starts the expansion that many days before the calendar so that
+    calendar-day windows can see activity just before the log begins.
 
     The result is hash partitioned by ``user_id`` and carries ``day_n`` (the day as an
     integer) for window ordering.
     """
+    frames = measures if isinstance(measures, list) else [measures]
     fill = fill or {}
-    cols = [c for c in measures.columns if c not in ("user_id", "day")]
-    entry = F.struct(F.col("day").alias("k"), F.struct(*[F.col(c) for c in cols]).alias("v"))
-    entries = measures.select("user_id", entry.alias("e"))
+    cols = [[c for c in f.columns if c not in ("user_id", "day")] for f in frames]
+    entry_types = []
+    parts = []
+    for i, (frame, names) in enumerate(zip(frames, cols)):
+        entry = F.struct(F.col("day").alias("k"), F.struct(*[F.col(c) for c in names]).alias("v"))
+        parts.append(frame.select("user_id", entry.alias(f"e{i}")))
+        entry_types.append(parts[-1].schema[f"e{i}"].dataType)
+
+    def padded(df: DataFrame, i: int | None) -> DataFrame:
+        return df.select(
+            "user_id",
+            *[
+                (F.col(f"e{j}") if j == i else F.lit(None).cast(entry_types[j])).alias(f"e{j}")
+                for j in range(len(frames))
+            ],
+        )
+
+    entries = padded(parts[0], 0)
+    for i in range(1, len(parts)):
+        entries = entries.unionByName(padded(parts[i], i))
     if users is not None:
-        entry_type = entries.schema["e"].dataType
-        entries = entries.unionByName(users.select("user_id", F.lit(None).cast(entry_type).alias("e")))
-    n = partitions or int(measures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        entries = entries.unionByName(padded(users.select("user_id"), None))
+    n = partitions or int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_user = (
         entries.repartition(n, "user_id")
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list("e")).alias("m"))
+        .agg(*[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))])
     )
     hi = calendar.hi if until is None or calendar.hi is None else min(calendar.hi, until)
     if calendar.lo is None or hi < calendar.lo:
@@ -115,7 +134,9 @@ def expand_panel(
         end = F.lit(hi)
     days = F.transform(
         F.sequence(start, end),
-        lambda d: F.struct(d.alias("day"), F.try_element_at(F.col("m"), d).alias("v")),
+        lambda d: F.struct(
+            d.alias("day"), *[F.try_element_at(F.col(f"m{i}"), d).alias(f"v{i}") for i in range(len(frames))]
+        ),
     )
     grid = per_user.select("user_id", F.inline(days))
     if kind == OBSERVED:
@@ -123,11 +144,12 @@ def expand_panel(
     elif kind != CONTINUOUS:
         raise ValueError(f"unknown calendar {kind!r}")
     out = [F.col("user_id"), F.col("day"), day_number("day").alias("day_n")]
-    for c in cols:
-        v = F.col("v")[c]
-        out.append((F.coalesce(v, F.lit(fill[c])) if c in fill else v).alias(c))
+    for i, names in enumerate(cols):
+        for c in names:
+            v = F.col(f"v{i}")[c]
+            out.append((F.coalesce(v, F.lit(fill[c])) if c in fill else v).alias(c))
     if present:
-        out.append(F.col("v").isNotNull().alias(present))
+        out.append(F.col("v0").isNotNull().alias(present))
     return grid.select(out)
 
 
