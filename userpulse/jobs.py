@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, behaviour, rfm, training
+from userpulse.plans import activity, behaviour, modelling, rfm, training
 from userpulse.sources import readers
 
 # Scoring date of the published scores, and the label cutoff 14 days before it.
@@ -184,3 +184,34 @@ def task_completion_rate_14d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_tasks_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.approx_distinct_tasks(_submits(spark, data_dir))
+
+
+def assign_folds(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return modelling.assign_folds(_training(spark, data_dir), cutoff)
+
+
+def fit_ridge_classifier(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return modelling.fit_ridge_classifier(spark, _training(spark, data_dir), cutoff)
+
+
+def fit_ridge_classifier_cv(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return modelling.fit_ridge_classifier_cv(spark, _training(spark, data_dir), cutoff)
+
+
+def fit_logistic(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return modelling.fit_logistic(spark, _training(spark, data_dir), cutoff)
+
+
+def fit_logistic_cv(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    return modelling.fit_logistic_cv(spark, _training(spark, data_dir), cutoff)
+
+
+def compare_models(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Metrics of the four classifiers; :func:`userpulse.plans.modelling.compare_models` also returns weights."""
+    return modelling.compare_models(spark, _training(spark, data_dir), cutoff).metrics
+
+
+def trained_churn_score(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, score_day: dt.date = SCORE_DAY
+) -> DataFrame:
+    return modelling.trained_churn_score(spark, _submits(spark, data_dir), _tasks(spark, data_dir), cutoff, score_day)
