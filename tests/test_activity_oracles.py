@@ -30,3 +30,10 @@ def test_matches_reference_sql(spark, sf001, oracle, same, name):
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     expected = oracle(sf001, sql.load(name))
     same(actual, expected, list(actual.columns))
+
+
+@pytest.mark.parametrize("name", ["monetary_14d", "rfm_monetary"])
+def test_monetary_matches_reference_sql(spark, sf001, oracle, same, name):
+    actual = getattr(jobs, name)(spark, sf001).toPandas()
+    expected = oracle(sf001, sql.load(name))
+    same(actual, expected, list(actual.columns))

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, behaviour, modelling, rfm, training
+from userpulse.plans import activity, behaviour, modelling, monetary, rfm, training
 from userpulse.sources import readers
 
 # Scoring date of the published scores, and the label cutoff 14 days before it.
@@ -215,3 +215,11 @@ def trained_churn_score(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, score_day: dt.date = SCORE_DAY
 ) -> DataFrame:
     return modelling.trained_churn_score(spark, _submits(spark, data_dir), _tasks(spark, data_dir), cutoff, score_day)
+
+
+def monetary_14d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monetary.monetary_14d(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
+
+
+def rfm_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monetary.rfm_monetary(_submits(spark, data_dir), readers.read_payments(spark, data_dir))

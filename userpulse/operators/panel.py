@@ -80,6 +80,7 @@ def expand_panel(
     until: dt.date | None = None,
     lead_days: int = 0,
     partitions: int | None = None,
+    users_from_first: bool = False,
 ) -> DataFrame:
     """Dense ``(user_id, day)`` panel over a calendar.
 
@@ -91,7 +92,8 @@ def expand_panel(
     ``present`` names a boolean saying whether the first frame had one. ``until`` cuts the
     calendar (features that look only backwards can stop at a scoring date), and
     ``lead_days`` starts the expansion that many days before the calendar so that
-    calendar-day windows can see activity just before the log begins.
+    calendar-day windows can see activity just before the log begins. With
+    ``users_from_first`` only users present in the first frame (or ``users``) get rows.
 
     The result is hash partitioned by ``user_id`` and carries ``day_n`` (the day as an
     integer) for window ordering.
@@ -106,26 +108,32 @@ def expand_panel(
         parts.append(frame.select("user_id", entry.alias(f"e{i}")))
         entry_types.append(parts[-1].schema[f"e{i}"].dataType)
 
-    def padded(df: DataFrame, i: int | None) -> DataFrame:
+    def padded(df: DataFrame, i: int | None, anchor: bool) -> DataFrame:
         return df.select(
             "user_id",
             *[
                 (F.col(f"e{j}") if j == i else F.lit(None).cast(entry_types[j])).alias(f"e{j}")
                 for j in range(len(frames))
             ],
+            F.lit(anchor).alias("anchor"),
         )
 
-    entries = padded(parts[0], 0)
+    entries = padded(parts[0], 0, True)
     for i in range(1, len(parts)):
-        entries = entries.unionByName(padded(parts[i], i))
+        entries = entries.unionByName(padded(parts[i], i, False))
     if users is not None:
-        entries = entries.unionByName(padded(users.select("user_id"), None))
+        entries = entries.unionByName(padded(users.select("user_id"), None, True))
     n = partitions or int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_user = (
         entries.repartition(n, "user_id")
         .groupBy("user_id")
-        .agg(*[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))])
+        .agg(
+            *[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))],
+            F.max("anchor").alias("anchored"),
+        )
     )
+    if users_from_first:
+        per_user = per_user.where(F.col("anchored"))
     hi = calendar.hi if until is None or calendar.hi is None else min(calendar.hi, until)
     if calendar.lo is None or hi < calendar.lo:
         start = end = F.lit(None).cast("date")

@@ -33,8 +33,13 @@ def silent_ahead(n_submits: str, horizon: int, include_current: bool = False) ->
     return F.when(F.coalesce(ahead, F.lit(0)) == 0, 1).otherwise(0).cast("int")
 
 
-def rfm_from_panel(panel: DataFrame, window: int = 14, label_includes_today: bool = False) -> DataFrame:
-    """RFM features and label on a dense panel with ``n_submits`` and ``n_solved``."""
+def rfm_from_panel(
+    panel: DataFrame, window: int = 14, label_includes_today: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """RFM features and label on a dense panel with ``n_submits`` and ``n_solved``.
+
+    Columns named in ``keep`` are carried through after the label.
+    """
     recent = W.last_rows(window)
     submits_w = F.sum("n_submits").over(recent)
     solved_w = F.sum("n_solved").over(recent)
@@ -46,6 +51,7 @@ def rfm_from_panel(panel: DataFrame, window: int = 14, label_includes_today: boo
         safe_ratio(solved_w, submits_w).alias("success_rate_14d"),
         F.sum("n_solved").over(W.running()).cast("long").alias("solved_total"),
         silent_ahead("n_submits", window, label_includes_today).alias("target_14d"),
+        *keep,
     )
 
 
