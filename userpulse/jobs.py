@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from userpulse.plans import activity, behaviour, modelling, monetary, rfm, training
+from userpulse.session import work_dir
 from userpulse.sources import readers
+from userpulse.streaming import activity_stream
 
 # Scoring date of the published scores, and the label cutoff 14 days before it.
 SCORE_DAY = dt.date(2025, 1, 30)
@@ -223,3 +225,15 @@ def monetary_14d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monetary.rfm_monetary(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
+
+
+def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the attempt log into a fresh upsert log and return the resulting daily rollup."""
+    out = work_dir(spark, "stream-daily-activity")
+    return activity_stream.run_daily_activity(spark, data_dir, out, pattern="submits.parquet")
+
+
+def streaming_user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the attempt log into a fresh per-user table and return it."""
+    out = work_dir(spark, "stream-user-recency")
+    return activity_stream.run_user_recency(spark, data_dir, out, pattern="submits.parquet")
