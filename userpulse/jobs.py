@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, behaviour, modelling, monetary, rfm, training
+from userpulse.plans import activity, behaviour, incremental, modelling, monetary, rfm, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_stream
@@ -237,3 +237,8 @@ def streaming_user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the attempt log into a fresh per-user table and return it."""
     out = work_dir(spark, "stream-user-recency")
     return activity_stream.run_user_recency(spark, data_dir, out, pattern="submits.parquet")
+
+
+def rfm_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log one date per nightly run into a fresh store and return the stored table."""
+    return incremental.replay(spark, _submits(spark, data_dir), work_dir(spark, "rfm-store"))
