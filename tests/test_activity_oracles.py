@@ -1,5 +1,7 @@
 """Activity, panel and RFM jobs against independent DuckDB formulations at sf0.01."""
 
+import os
+
 import pytest
 
 from userpulse import jobs
@@ -25,15 +27,19 @@ QUERIES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf001, oracle, same, name):
-    actual = getattr(jobs, name)(spark, sf001).toPandas()
-    expected = oracle(sf001, sql.load(name))
+def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
+    data_dir = os.path.join(data_root, folder)
+    actual = getattr(jobs, name)(spark, data_dir).toPandas()
+    expected = oracle(data_dir, sql.load(name))
     same(actual, expected, list(actual.columns))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["monetary_14d", "rfm_monetary"])
-def test_monetary_matches_reference_sql(spark, sf001, oracle, same, name):
-    actual = getattr(jobs, name)(spark, sf001).toPandas()
-    expected = oracle(sf001, sql.load(name))
+def test_monetary_matches_reference_sql(spark, data_root, oracle, same, name, folder):
+    data_dir = os.path.join(data_root, folder)
+    actual = getattr(jobs, name)(spark, data_dir).toPandas()
+    expected = oracle(data_dir, sql.load(name))
     same(actual, expected, list(actual.columns))
