@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 
 
 def coverage_events(
-    sightings: DataFrame, classes: Sequence[int], window_days: int, prefix: str = "d"
+    sightings: DataFrame,
+    classes: Sequence[int],
+    window_days: int,
+    prefix: str = "d",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Window-coverage deltas per user and event day.
 
@@ -33,28 +37,41 @@ def coverage_events(
     ``(user_id, day)`` with an event, and one column ``{prefix}{c}`` per class holding the
     net change of that class's distinct count on that day. A running sum of a column
     over all days up to ``d`` is the distinct count of the window ``d - window_days + 1 .. d``.
+
+    Rows whose ``cls`` is NULL are not sightings: they carry the columns named in
+    ``carry``, which are summed per ``(user_id, day_n)`` into the same result. Other daily
+    totals of the same input can so share its single shuffle instead of scanning the
+    input a second time.
     """
     w = Window.partitionBy("user_id", "cls", "item").orderBy("day_n")
     prev = F.lag("day_n").over(w)
     nxt = F.lead("day_n").over(w)
     n = F.lit(window_days)
+    is_sighting = F.col("cls").isNotNull()
     flagged = sightings.select(
         "user_id",
         "cls",
         "day_n",
-        (prev.isNull() | ((F.col("day_n") - prev) >= n)).alias("opens"),
-        (nxt.isNull() | ((nxt - F.col("day_n")) >= n)).alias("closes"),
+        (is_sighting & (prev.isNull() | ((F.col("day_n") - prev) >= n))).alias("opens"),
+        (is_sighting & (nxt.isNull() | ((nxt - F.col("day_n")) >= n))).alias("closes"),
+        *carry,
+    )
+    start = F.struct(
+        F.col("day_n").alias("ev"),
+        F.when(F.col("opens"), 1).otherwise(0).alias("delta"),
+        (~is_sighting).alias("carries"),
+        *[F.col(c) for c in carry],
+    )
+    end = F.struct(
+        (F.col("day_n") + n).alias("ev"),
+        F.when(F.col("closes"), -1).otherwise(0).alias("delta"),
+        F.lit(False).alias("carries"),
+        *[F.lit(None).cast(flagged.schema[c].dataType).alias(c) for c in carry],
+    )
+    events = flagged.select("user_id", "cls", F.inline(F.array(start, end))).where(
+        (F.col("delta") != 0) | F.col("carries")
     )
-    events = flagged.select(
-        "user_id",
-        "cls",
-        F.inline(
-            F.array(
-                F.struct(F.col("day_n").alias("ev"), F.when(F.col("opens"), 1).otherwise(0).alias("delta")),
-                F.struct((F.col("day_n") + n).alias("ev"), F.when(F.col("closes"), -1).otherwise(0).alias("delta")),
-            )
-        ),
-    ).where(F.col("delta") != 0)
     return events.groupBy("user_id", F.date_from_unix_date("ev").alias("day")).agg(
-        *[F.sum(F.when(F.col("cls") == c, F.col("delta")).otherwise(0)).alias(f"{prefix}{c}") for c in classes]
+        *[F.sum(F.when(F.col("cls") == c, F.col("delta")).otherwise(0)).alias(f"{prefix}{c}") for c in classes],
+        *[F.sum(c).alias(c) for c in carry],
     )

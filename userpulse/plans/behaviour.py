@@ -74,26 +74,39 @@ def _leveled_task_days(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def _daily_sums(task_days: DataFrame) -> DataFrame:
-    m = F.col("pairs")
-    return task_days.groupBy("user_id", "day").agg(
-        F.sum("c_submit").alias("n_submits"),
-        F.sum("c_solved").alias("n_solved"),
-        F.sum(F.col("c_pos") * m).alias("a_day"),
-        F.sum(F.col("c_solved") * m).alias("s_day"),
-        F.sum(F.col("score_solved") * m).alias("score_day"),
-    )
+DAILY_SUMS = ["n_submits", "n_solved", "a_day", "s_day", "score_day"]
+
 
+def _sightings_and_sums(task_days: DataFrame) -> DataFrame:
+    """Coverage sightings of every class, plus one row per task-day carrying its daily sums.
 
-def _sightings(task_days: DataFrame) -> DataFrame:
+    The carrying rows have a NULL class. Feeding both to one coverage pass reads the
+    task-day rollup (and so the attempt log) once.
+    """
     classes = [F.when(F.col("c_pos") > 0, F.lit(ATTEMPTED))]
     classes += [F.when(F.col(f"has_{k}") == 1, F.lit(k)) for k in LEVELS]
     classes += [F.when((F.col(f"has_{k}") == 1) & (F.col("c_solved") > 0), F.lit(4 + k)) for k in LEVELS]
-    return task_days.select(
+    rows = task_days.select(
+        "*",
+        F.explode(
+            F.concat(F.array(F.lit(None).cast("int")), F.filter(F.array(*classes), lambda c: c.isNotNull()))
+        ).alias("cls"),
+    )
+    m = F.col("pairs")
+    carried = F.col("cls").isNull()
+    sums = {
+        "n_submits": F.col("c_submit"),
+        "n_solved": F.col("c_solved"),
+        "a_day": F.col("c_pos") * m,
+        "s_day": F.col("c_solved") * m,
+        "score_day": F.col("score_solved") * m,
+    }
+    return rows.select(
         "user_id",
         F.col("task_id").alias("item"),
         F.unix_date("day").alias("day_n"),
-        F.explode(F.filter(F.array(*classes), lambda c: c.isNotNull())).alias("cls"),
+        "cls",
+        *[F.when(carried, sums[c]).alias(c) for c in DAILY_SUMS],
     )
 
 
@@ -117,12 +130,11 @@ def set_a_panel(
     and the same level means 14 days earlier (``lvl_prev``, ``slvd_prev``).
     """
     task_days = _leveled_task_days(submits, tasks)
-    daily = _daily_sums(task_days)
-    deltas = coverage_events(_sightings(task_days), CLASSES, WINDOW)
+    per_day = coverage_events(_sightings_and_sums(task_days), CLASSES, WINDOW, carry=DAILY_SUMS)
     zeros = {c: 0 for c in ("n_submits", "n_solved", "a_day", "s_day")}
     zeros.update({f"d{c}": 0 for c in CLASSES})
     zeros["score_day"] = 0.0
-    panel = P.expand_panel([daily, deltas], calendar, P.CONTINUOUS, fill=zeros, until=until)
+    panel = P.expand_panel(per_day, calendar, P.CONTINUOUS, fill=zeros, until=until)
 
     recent = W.last_days(WINDOW)
     counts = {c: F.sum(f"d{c}").over(W.running()) for c in CLASSES}
