@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, behaviour, incremental, modelling, monetary, rfm, training
+from userpulse.plans import activity, behaviour, incremental, modelling, monetary, retention, rfm, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_stream
@@ -227,6 +227,14 @@ def rfm_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monetary.rfm_monetary(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.weekly_retention_cohorts(_submits(spark, data_dir))
+
+
+def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
+
+
 def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the attempt log into a fresh upsert log and return the resulting daily rollup."""
     out = work_dir(spark, "stream-daily-activity")
