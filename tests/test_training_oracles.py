@@ -13,6 +13,7 @@ QUERIES = [
     "training_set_mature",
     "churn_score",
     "churn_score_history",
+    "churn_score_drift",
     "churn_class_on_day",
     "top_churn_risk",
     "label_balance",

@@ -144,6 +144,10 @@ def churn_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.churn_score_history(_submits(spark, data_dir), _tasks(spark, data_dir))
 
 
+def churn_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.churn_score_drift(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
 def churn_class_on_day(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY) -> DataFrame:
     return training.with_class(churn_score(spark, data_dir, score_day))
 

@@ -116,6 +116,24 @@ def churn_score_history(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     return training_set(submits, tasks).select("day", "user_id", set_b_score().alias("predict_14d"))
 
 
+def churn_score_drift(submits: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Change of each student's fixed set B score since their previous observed date.
+
+    A rising score flags a student drifting towards churn before the 14-day label can
+    confirm it. The lag runs on the training table's partitioning by user, so it adds a
+    sort but no exchange.
+    """
+    scores = churn_score_history(submits, tasks)
+    prev = F.lag("predict_14d").over(Window.partitionBy("user_id").orderBy("day"))
+    return scores.select(
+        "day",
+        "user_id",
+        "predict_14d",
+        prev.alias("prev_predict_14d"),
+        (F.col("predict_14d") - prev).alias("drift"),
+    )
+
+
 def with_class(scores: DataFrame, margin: str = "predict_14d") -> DataFrame:
     """Adds ``predicted_churn``: 1 above a zero margin, 0 otherwise, NULL for a NULL margin."""
     m = F.col(margin)
