@@ -12,7 +12,7 @@ from userpulse.sources import schemas
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate"])
+@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate", "reactivation_rate"])
 def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
     data_dir = os.path.join(data_root, folder)
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
@@ -64,3 +64,10 @@ def test_payer_split_adds_up_to_churn_rate(spark, sf001):
         (F.col("j") != F.col("joined")) | (F.col("c") != F.col("churned")) | F.col("j").isNull() | F.col("joined").isNull()
     )
     assert mismatched.count() == 0
+
+
+def test_reactivated_never_exceed_churned_and_match_churn_counts(spark, sf001):
+    react = jobs.reactivation_rate(spark, sf001)
+    assert react.where(F.col("reactivated") > F.col("churned")).count() == 0
+    churn = jobs.churn_rate_by_day(spark, sf001)
+    assert react.join(churn, "day").where(react["churned"] != churn["churned"]).count() == 0

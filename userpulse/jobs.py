@@ -235,6 +235,10 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.weekly_retention_cohorts(_submits(spark, data_dir))
 
 
+def reactivation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.reactivation_rate(_submits(spark, data_dir))
+
+
 def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 

@@ -1,4 +1,4 @@
-"""Retention views of the attempt log: weekly sign-up cohorts and churn by paying status.
+"""Retention views of the attempt log: weekly cohorts, churn by paying status, reactivation.
 
 Cohorts follow the usual product-analytics definition: a student's cohort is the
 Monday-started week of their first attempt, and the student is retained in week ``k`` of
@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userpulse.operators import rollups
+from userpulse.operators import windows as W
+from userpulse.operators.panel import Calendar
 from userpulse.plans import monetary
+from userpulse.plans.rfm import observed_counts_panel, recency, silent_ahead
 
 
 def active_weeks(submits: DataFrame) -> DataFrame:
@@ -58,3 +61,26 @@ def payer_churn_rate(submits: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"), F.col("joined").cast("double")))
         .orderBy("day", "paying")
     )
+
+
+def reactivation_rate(submits: DataFrame, horizon: int = 30, window: int = 14) -> DataFrame:
+    """Per observed date: students labelled churned, and how many come back within ``horizon`` days.
+
+    A student is churned on a date when they were active on or before it and are silent
+    over the next ``window`` observed dates (the label of the RFM table). They reactivate
+    when they attempt anything in the ``horizon`` calendar days after the date. The share
+    says how final the churn label is. Both frames run on the RFM panel's partitioning.
+    """
+    panel = observed_counts_panel(submits, Calendar.of(submits))
+    joined = recency(F.col("n_submits") > 0).isNotNull()
+    churned = joined & (silent_ahead("n_submits", window) == 1)
+    back = F.coalesce(F.sum("n_submits").over(W.days_between(1, horizon)), F.lit(0)) > 0
+    flags = panel.select("day", churned.alias("is_churned"), (churned & back).alias("is_back"))
+    return (
+        flags.groupBy("day")
+        .agg(F.count_if("is_churned").alias("churned"), F.count_if("is_back").alias("reactivated"))
+        .withColumn(
+            "reactivation_rate", F.try_divide(F.col("reactivated").cast("double"), F.col("churned").cast("double"))
+        )
+        .orderBy("day")
+    )
