@@ -12,7 +12,7 @@ from userpulse.sources import schemas
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate", "reactivation_rate"])
+@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate", "reactivation_rate", "cohort_revenue"])
 def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
     data_dir = os.path.join(data_root, folder)
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
@@ -71,3 +71,37 @@ def test_reactivated_never_exceed_churned_and_match_churn_counts(spark, sf001):
     assert react.where(F.col("reactivated") > F.col("churned")).count() == 0
     churn = jobs.churn_rate_by_day(spark, sf001)
     assert react.join(churn, "day").where(react["churned"] != churn["churned"]).count() == 0
+
+
+def test_cohort_revenue_by_hand(spark):
+    import decimal
+
+    t = dt.datetime
+    submits = _submits(
+        spark,
+        [
+            (1, t(2024, 1, 2, 9), 1, 10, 1, 1.0, True),
+            (2, t(2024, 1, 16, 9), 1, 10, 2, 1.0, True),
+            (3, t(2024, 1, 3, 9), 2, 11, 1, 0.0, False),
+        ],
+    )
+    d = decimal.Decimal
+    payments = spark.createDataFrame(
+        [
+            # paid the week before the first attempt: counts in week 0
+            (1, 1, t(2023, 12, 28, 10), d("10.00"), "card"),
+            # the same charge delivered twice, then a partial refund in week 2
+            (2, 1, t(2024, 1, 15, 10), d("5.00"), "card"),
+            (2, 1, t(2024, 1, 15, 10), d("5.00"), "card"),
+            (3, 1, t(2024, 1, 17, 10), d("-2.50"), "card"),
+            # a NULL amount adds nothing; student 9 never attempts anything
+            (4, 2, t(2024, 1, 4, 10), None, "card"),
+            (5, 9, t(2024, 1, 4, 10), d("99.00"), "card"),
+        ],
+        schemas.PAYMENTS,
+    )
+    got = [tuple(r) for r in retention.cohort_revenue(submits, payments).collect()]
+    assert got == [
+        (dt.date(2024, 1, 1), 0, 2, d("10.00"), d("10.00"), 5.0),
+        (dt.date(2024, 1, 1), 2, 2, d("2.50"), d("12.50"), 6.25),
+    ]

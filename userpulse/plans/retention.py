@@ -1,4 +1,4 @@
-"""Retention views of the attempt log: weekly cohorts, churn by paying status, reactivation.
+"""Retention views of the attempt log: weekly cohorts and their revenue, churn by paying status, reactivation.
 
 Cohorts follow the usual product-analytics definition: a student's cohort is the
 Monday-started week of their first attempt, and the student is retained in week ``k`` of
@@ -10,15 +10,18 @@ minimum over those rows, whose number per student is bounded by the number of we
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from userpulse.functions.columns import to_day
 from userpulse.operators import rollups
 from userpulse.operators import windows as W
 from userpulse.operators.panel import Calendar
 from userpulse.plans import monetary
 from userpulse.plans.rfm import observed_counts_panel, recency, silent_ahead
 
+REVENUE = "decimal(22,2)"
+
 
 def active_weeks(submits: DataFrame) -> DataFrame:
     """One row per (user_id, week) with at least one attempt; weeks start on Monday."""
@@ -26,21 +29,77 @@ def active_weeks(submits: DataFrame) -> DataFrame:
     return rollups.with_day(submits).select("user_id", week.alias("week")).distinct()
 
 
-def weekly_retention_cohorts(submits: DataFrame) -> DataFrame:
-    """Per cohort week and week offset: cohort size, students active, and the retained share."""
-    weeks = active_weeks(submits)
-    tagged = weeks.select("week", F.min("week").over(Window.partitionBy("user_id")).alias("cohort_week"))
-    counts = tagged.groupBy(
-        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
-    ).agg(F.count(F.lit(1)).alias("active_users"))
+def _with_cohort(weeks: DataFrame) -> DataFrame:
+    """Active weeks with each student's cohort week (the first of them) and the week offset."""
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    tagged = weeks.select("user_id", "week", cohort.alias("cohort_week"))
+    return tagged.withColumn("week_offset", _offset("week"))
+
+
+def _offset(week: str) -> Column:
+    # Both weeks start on a Monday, so the difference is a whole number of weeks.
+    return (F.datediff(week, "cohort_week") / 7).cast("int")
+
+
+def _cohort_counts(tagged: DataFrame) -> DataFrame:
+    counts = tagged.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
     # Every student is active in offset 0 of their own cohort, so that count is the size.
     size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size)
+
+
+def weekly_retention_cohorts(submits: DataFrame) -> DataFrame:
+    """Per cohort week and week offset: cohort size, students active, and the retained share."""
+    counts = _cohort_counts(_with_cohort(active_weeks(submits)))
     return counts.select(
         "cohort_week",
         "week_offset",
-        size.alias("cohort_size"),
+        "cohort_size",
         "active_users",
-        (F.col("active_users").cast("double") / size.cast("double")).alias("retention"),
+        (F.col("active_users").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
+    ).orderBy("cohort_week", "week_offset")
+
+
+def cohort_revenue(submits: DataFrame, payments: DataFrame) -> DataFrame:
+    """Net payments per weekly cohort and week offset, cumulated into revenue per student.
+
+    Payments are counted once per ``payment_id`` and summed per student and week, then
+    meet the student's active weeks in one exchange by student, where the cohort week is
+    found; each side sends at most one row per student-week. Payments made before a
+    student's first attempt count in the cohort's first week; students who never attempt
+    anything belong to no cohort. Every offset with activity or payments gets a row.
+    """
+    activity = active_weeks(submits).select(
+        "user_id", "week", F.lit(True).alias("active"), F.lit(None).cast(REVENUE).alias("amount")
+    )
+    week = F.date_trunc("week", to_day("paid_at")).cast("date")
+    paid = (
+        payments.dropDuplicates(["payment_id"])
+        .groupBy("user_id", week.alias("week"))
+        .agg(F.sum("amount").cast(REVENUE).alias("amount"))
+        .select("user_id", "week", F.lit(False).alias("active"), "amount")
+    )
+    cohort = F.min(F.when(F.col("active"), F.col("week"))).over(Window.partitionBy("user_id"))
+    tagged = activity.unionByName(paid).select("week", "active", "amount", cohort.alias("cohort_week"))
+    per_offset = (
+        tagged.where(F.col("cohort_week").isNotNull())
+        .groupBy("cohort_week", F.greatest(_offset("week"), F.lit(0)).alias("week_offset"))
+        .agg(F.count_if("active").alias("active_users"), F.sum("amount").alias("revenue"))
+    )
+    amount = F.coalesce(F.col("revenue"), F.lit(0)).cast(REVENUE)
+    by_cohort = Window.partitionBy("cohort_week")
+    running = F.sum(amount).over(
+        by_cohort.orderBy("week_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ).cast(REVENUE)
+    # Every member is active in offset 0 of their own cohort, so that count is the size.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(by_cohort)
+    return per_offset.select(
+        "cohort_week",
+        "week_offset",
+        size.alias("cohort_size"),
+        amount.alias("revenue"),
+        running.alias("cumulative_revenue"),
+        (running.cast("double") / size.cast("double")).alias("revenue_per_student"),
     ).orderBy("cohort_week", "week_offset")
 
 
