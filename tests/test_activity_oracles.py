@@ -19,6 +19,7 @@ QUERIES = [
     "unknown_task_attempts",
     "repeated_catalogue_tasks",
     "attempts_to_solve",
+    "task_weekly_difficulty",
     "rfm_features",
     "rfm_continuous",
     "rfm_inclusive_label",
@@ -43,3 +44,25 @@ def test_monetary_matches_reference_sql(spark, data_root, oracle, same, name, fo
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
     expected = oracle(data_dir, sql.load(name))
     same(actual, expected, list(actual.columns))
+
+
+def test_task_weekly_difficulty_by_hand(spark):
+    import datetime as dt
+
+    from userpulse.plans import activity
+    from userpulse.sources import schemas
+
+    t = dt.datetime
+    rows = [
+        (1, t(2024, 1, 1, 9), 1, 7, 1, 0.0, False),
+        (2, t(2024, 1, 1, 10), 1, 7, 2, 1.0, True),
+        # a re-delivered row counts as an attempt again but adds no student
+        (2, t(2024, 1, 1, 10), 1, 7, 2, 1.0, True),
+        (3, t(2024, 1, 2, 9), 2, 7, 1, None, None),
+        (4, t(2024, 1, 9, 9), 2, 7, 2, 1.0, True),
+    ]
+    got = [tuple(r) for r in activity.task_weekly_difficulty(spark.createDataFrame(rows, schemas.SUBMITS)).collect()]
+    assert got == [
+        (7, dt.date(2024, 1, 1), 4, 2, 1, 0.5, None),
+        (7, dt.date(2024, 1, 8), 1, 1, 1, 1.0, 0.5),
+    ]

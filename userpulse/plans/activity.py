@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userpulse.functions.columns import to_day
@@ -140,3 +140,34 @@ def approx_daily_tasks(submits: DataFrame, lg_k: int = 12) -> DataFrame:
         sketch_estimate("task_id", lg_k).alias("n_tasks_approx"),
         F.count_if("is_solved").alias("n_solved"),
     )
+
+
+def task_weekly_difficulty(submits: DataFrame) -> DataFrame:
+    """Per task and Monday-started week: attempts, students trying and solving it, and the solve rate.
+
+    ``solve_rate_change`` is the change from the task's previous week with attempts, so a
+    task whose catalogue level no longer matches how students fare stands out. Attempts
+    are first reduced per task, week and student (map-side combined, so a very popular
+    task is spread over its students), then counted per task and week; the week-over-week
+    change runs on that small table, whose rows per task are bounded by the weeks.
+    """
+    week = F.date_trunc("week", to_day("timestamp")).cast("date")
+    per_student = submits.groupBy("task_id", week.alias("week"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_solved").alias("s")
+    )
+    per_week = per_student.groupBy("task_id", "week").agg(
+        F.sum("n").alias("attempts"),
+        F.count(F.lit(1)).alias("attempters"),
+        F.count_if(F.col("s") > 0).alias("solvers"),
+    )
+    rate = F.col("solvers").cast("double") / F.col("attempters").cast("double")
+    previous = F.lag(rate).over(Window.partitionBy("task_id").orderBy("week"))
+    return per_week.select(
+        "task_id",
+        "week",
+        "attempts",
+        "attempters",
+        "solvers",
+        rate.alias("solve_rate"),
+        (rate - previous).alias("solve_rate_change"),
+    ).orderBy("task_id", "week")
