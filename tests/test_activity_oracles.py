@@ -20,6 +20,7 @@ QUERIES = [
     "repeated_catalogue_tasks",
     "attempts_to_solve",
     "task_weekly_difficulty",
+    "silent_day_alerts",
     "rfm_features",
     "rfm_continuous",
     "rfm_inclusive_label",
@@ -66,3 +67,21 @@ def test_task_weekly_difficulty_by_hand(spark):
         (7, dt.date(2024, 1, 1), 4, 2, 1, 0.5, None),
         (7, dt.date(2024, 1, 8), 1, 1, 1, 1.0, 0.5),
     ]
+
+
+def test_silent_day_alert_on_a_missing_monday(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from userpulse.plans import activity
+    from userpulse.sources import schemas
+
+    mondays = [dt.datetime(2024, 1, 1, 12) + dt.timedelta(weeks=k) for k in (0, 1, 2, 3, 5)]
+    rows = [(i * 10 + u, day, u, 1, 1, 1.0, True) for i, day in enumerate(mondays) for u in (1, 2)]
+    out = activity.silent_day_alerts(spark, spark.createDataFrame(rows, schemas.SUBMITS))
+    alerts = [r["day"] for r in out.where(F.col("alert")).collect()]
+    assert alerts == [dt.date(2024, 1, 29)]
+    last = out.where(F.col("day") == F.lit(dt.date(2024, 2, 5))).first()
+    assert (last["active_users"], last["baseline"]) == (2, 2.0)
+    assert out.count() == 36

@@ -88,6 +88,10 @@ def attempts_to_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.attempts_to_solve(_submits(spark, data_dir))
 
 
+def silent_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.silent_day_alerts(spark, _submits(spark, data_dir))
+
+
 def task_weekly_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.task_weekly_difficulty(_submits(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userpulse.functions.columns import to_day
@@ -171,3 +171,42 @@ def task_weekly_difficulty(submits: DataFrame) -> DataFrame:
         rate.alias("solve_rate"),
         (rate - previous).alias("solve_rate_change"),
     ).orderBy("task_id", "week")
+
+
+def _median(values: Column) -> Column:
+    """Median of a sorted numeric array: the middle value, or the mean of the two middle ones."""
+    n = F.size(values)
+    lower = F.element_at(values, F.floor((n + 1) / 2).cast("int")).cast("double")
+    upper = F.element_at(values, (F.floor(n / 2) + 1).cast("int")).cast("double")
+    return F.when(n > 0, (lower + upper) / 2)
+
+
+def silent_day_alerts(spark: SparkSession, submits: DataFrame, weeks: int = 4, ratio: float = 0.5) -> DataFrame:
+    """Dates whose active-student count falls below ``ratio`` times its usual level.
+
+    The usual level is the median count on the same weekday over the previous ``weeks``
+    weeks (fewer at the start of the log, none on the first week). Every date from the
+    first to the last of the log is reported, a date with no attempts at all as 0, so
+    outages that would distort the churn label stand out. The per-date table has one row
+    per calendar date, so the weekday windows run on a small table.
+    """
+    calendar = Calendar.of(submits)
+    counts = daily_active_users(submits).select("day", "active_users")
+    days = calendar.continuous_days(spark).join(counts, "day", "left")
+    active = F.coalesce(F.col("active_users"), F.lit(0)).alias("active_users")
+    per_day = days.select("day", active, F.dayofweek("day").alias("weekday"))
+    # The frame holds at most ``weeks`` counts; its median is taken from the sorted list.
+    recent = F.array_sort(
+        F.collect_list("active_users").over(Window.partitionBy("weekday").orderBy("day").rowsBetween(-weeks, -1))
+    )
+    return (
+        per_day.select("day", "active_users", _median(recent).alias("baseline"))
+        .select(
+            "day",
+            "active_users",
+            "baseline",
+            F.try_divide(F.col("active_users").cast("double"), F.col("baseline")).alias("ratio"),
+            F.coalesce(F.col("active_users") < F.lit(ratio) * F.col("baseline"), F.lit(False)).alias("alert"),
+        )
+        .orderBy("day")
+    )
