@@ -12,7 +12,7 @@ from userpulse.sources import schemas
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate", "reactivation_rate", "cohort_revenue"])
+@pytest.mark.parametrize("name", ["weekly_retention_cohorts", "payer_churn_rate", "reactivation_rate", "cohort_revenue", "label_horizon_sensitivity"])
 def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
     data_dir = os.path.join(data_root, folder)
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
@@ -105,3 +105,10 @@ def test_cohort_revenue_by_hand(spark):
         (dt.date(2024, 1, 1), 0, 2, d("10.00"), d("10.00"), 5.0),
         (dt.date(2024, 1, 1), 2, 2, d("2.50"), d("12.50"), 6.25),
     ]
+
+
+def test_fourteen_day_horizon_matches_churn_rate_and_rates_grow_with_horizon(spark, sf001):
+    sens = jobs.label_horizon_sensitivity(spark, sf001)
+    churn = jobs.churn_rate_by_day(spark, sf001)
+    assert sens.join(churn, "day").where(sens["churned_14"] != churn["churned"]).count() == 0
+    assert sens.where((F.col("churned_7") < F.col("churned_14")) | (F.col("churned_14") < F.col("churned_28"))).count() == 0

@@ -251,6 +251,10 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_revenue(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 
 
+def label_horizon_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.label_horizon_sensitivity(_submits(spark, data_dir))
+
+
 def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 

@@ -143,3 +143,29 @@ def reactivation_rate(submits: DataFrame, horizon: int = 30, window: int = 14) -
         )
         .orderBy("day")
     )
+
+
+def label_horizon_sensitivity(submits: DataFrame, horizons: tuple[int, ...] = (7, 14, 28)) -> DataFrame:
+    """Churn rate per observed date under several label horizons (in observed dates).
+
+    The same joined students are labelled churned when silent over the next ``h``
+    observed dates, for each ``h``; comparing the rates shows how much the 14-day choice
+    drives the label. All horizons are windows over one panel partitioned by student.
+    """
+    panel = observed_counts_panel(submits, Calendar.of(submits))
+    joined = recency(F.col("n_submits") > 0).isNotNull()
+    flags = panel.select(
+        "day",
+        joined.alias("joined"),
+        *[(joined & (silent_ahead("n_submits", h) == 1)).alias(f"churned_{h}") for h in horizons],
+    )
+    rates = [
+        F.try_divide(F.col(f"churned_{h}").cast("double"), F.col("joined").cast("double")).alias(f"churn_rate_{h}")
+        for h in horizons
+    ]
+    return (
+        flags.groupBy("day")
+        .agg(F.count_if("joined").alias("joined"), *[F.count_if(f"churned_{h}").alias(f"churned_{h}") for h in horizons])
+        .select("day", "joined", *[f"churned_{h}" for h in horizons], *rates)
+        .orderBy("day")
+    )
