@@ -9,6 +9,7 @@ from userpulse.plans import sql
 
 QUERIES = [
     "behaviour_streaks",
+    "streak_distribution",
     "behaviour_task_mix",
     "behaviour_features",
     "behaviour_score",

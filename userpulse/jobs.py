@@ -172,6 +172,10 @@ def behaviour_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.behaviour_streaks(_submits(spark, data_dir))
 
 
+def streak_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.streak_distribution(_submits(spark, data_dir))
+
+
 def behaviour_task_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.behaviour_task_mix(_submits(spark, data_dir), _tasks(spark, data_dir))
 

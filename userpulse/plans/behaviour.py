@@ -223,6 +223,24 @@ def behaviour_streaks(submits: DataFrame) -> DataFrame:
     return with_longest_streaks(rows).select("day", "user_id", *STREAK_COLUMNS)
 
 
+STREAK_BUCKETS = [("streak_1", 1, 1), ("streak_2_3", 2, 3), ("streak_4_7", 4, 7), ("streak_8_plus", 8, None)]
+
+
+def streak_distribution(submits: DataFrame) -> DataFrame:
+    """Per observed date, how many students are on an online streak of each length bucket.
+
+    A student's streak on a date is ``days_online`` of :func:`behaviour_streaks` (calendar
+    days since their last offline observed date); students offline that day are in no
+    bucket. The counts are combined per date on the map side.
+    """
+    streak = F.col("days_online")
+    counts = []
+    for name, lo, hi in STREAK_BUCKETS:
+        inside = (streak >= lo) if hi is None else streak.between(lo, hi)
+        counts.append(F.count_if(inside & (F.col("days_offline") == 0)).alias(name))
+    return behaviour_streaks(submits).groupBy("day").agg(*counts).orderBy("day")
+
+
 def behaviour_task_mix(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     """The six 14-calendar-day task-mix features."""
     panel = set_a_panel(submits, tasks, Calendar.of(submits))
