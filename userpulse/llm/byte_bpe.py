@@ -47,17 +47,12 @@ def _encoders(path: str):
     ]
 
 
-@lru_cache(maxsize=4)
-def _token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
-
-
-def encode_text(text: str, path: str) -> list[int]:
+def encode_text(text: str, path: str) -> np.ndarray:
     """The token ids of one text."""
     split, whole = _encoders(path)
     if not LONG_SPACE.search(text):
-        return split.encode_ordinary(text)
-    return [i for m in regex.finditer(PATTERN, text) for i in whole.encode_ordinary(m[0])]
+        return np.array(split.encode_ordinary(text), dtype=np.int32)
+    return np.array([i for m in regex.finditer(PATTERN, text) for i in whole.encode_ordinary(m[0])], dtype=np.int32)
 
 
 def chunk_boundaries(chunk: str, last: bool) -> np.ndarray:
@@ -75,7 +70,7 @@ def chunk_boundaries(chunk: str, last: bool) -> np.ndarray:
 def _encode_udf(path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [np.array(encode_text(t, path), dtype=np.int32) for t in texts.to_pylist()]
+        ids = [encode_text(t.as_py(), path) for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.array([], dtype=np.int32)]))
 
@@ -87,8 +82,9 @@ def decode_udf(path: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        table = _token_bytes(path)
-        return pa.array([b"".join(map(table.__getitem__, x or ())) for x in ids.to_pylist()], pa.binary())
+        table = _encoders(path)[0]
+        # One text's ids at a time are turned into Python numbers; their bytes are concatenated.
+        return pa.array([table.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in ids], pa.binary())
 
     return decode
 

@@ -100,6 +100,6 @@ def token_count(text: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([counter(model_path).count(t) if t else 0 for t in texts.to_pylist()], pa.int64())
+        return pa.array([counter(model_path).count(t.as_py() or "") for t in texts], pa.int64())
 
     return count(text)
