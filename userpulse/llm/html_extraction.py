@@ -156,7 +156,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", mi
     parsed = stored(
         pages.select(carried(pages.drop(html), ["text"]).alias("_page"), host.alias("host"), F.xxhash64(html).alias("page"), _parsed(html).alias("parsed")), "parsed-pages"
     ).select("_page", "host", "page", "parsed.tokens", "parsed.blocks")
-    joined = parsed.join(template_texts(parsed, min_pages), "host", "left")
+    # Templates are stored first, so that their size is known when the join is planned: small
+    # ones go to the pages, and only larger ones make the pages' texts move.
+    joined = parsed.join(stored(template_texts(parsed, min_pages), "page-templates"), "host", "left")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("fixed", b["token"]), F.lit(False)))
     slots = F.when(F.size(own) > 0, own).otherwise(F.col("blocks"))
     return joined.select("_page.*", F.array_join(F.transform(slots, lambda b: b["words"]), "\n\n").alias("text"))
