@@ -23,7 +23,7 @@ NGRAMS = (2, 3, 4)
 EPOCHS, RATE = 6, 0.5
 _PRIME = np.uint64(0x100000001B3)
 # Texts whose words are looked at together while scoring.
-SLICE_ROWS = 1_000
+SLICE_ROWS = 200
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
