@@ -9,6 +9,7 @@ both agree; the pieces between stitches are then encoded in parallel and put tog
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -70,9 +71,11 @@ def chunk_boundaries(chunk: str, last: bool) -> np.ndarray:
 def _encode_udf(path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [encode_text(t.as_py(), path) for t in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.array([], dtype=np.int32)]))
+        ids, offsets = array("i"), [0]
+        for text in texts:
+            ids.frombytes(encode_text(text.as_py(), path).tobytes())
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32)))
 
     return encode
 
