@@ -26,18 +26,29 @@ def _submits(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_submits(spark, data_dir)
 
 
+def _kept(df: DataFrame, name: str, *order: str) -> DataFrame:
+    """Write a job's result as a table in the shared work folder and return that table.
+
+    The table is written and returned in the order of the columns named.
+    """
+    path = work_dir(df.sparkSession, name)
+    readers.write_table(df, path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    return table.orderBy(*order) if order else table
+
+
 def load_submits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempt log with its declared types; fails on a missing or retyped column."""
-    return _submits(spark, data_dir)
+    """The attempt log with its declared types, written as a table; fails on a missing or retyped column."""
+    return _kept(_submits(spark, data_dir), "submits")
 
 
 def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task catalogue with its declared types."""
-    return readers.read_tasks(spark, data_dir)
+    """The task catalogue with its declared types, written as a table."""
+    return _kept(readers.read_tasks(spark, data_dir), "tasks")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.daily_activity(_submits(spark, data_dir))
+    return _kept(activity.daily_activity(_submits(spark, data_dir)), "daily-activity", "user_id", "day")
 
 
 def daily_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +136,10 @@ def daily_task_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.training_set_sorted(_submits(spark, data_dir), _tasks(spark, data_dir))
+    """The labelled training rows, exported as a CSV file with a header and read back from it."""
+    path = work_dir(spark, "training-set")
+    readers.write_training_csv(training.training_set_sorted(_submits(spark, data_dir), _tasks(spark, data_dir)), path)
+    return readers.read_training_csv(spark, path).orderBy("user_id", "day")
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,18 +277,23 @@ def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 
 
-def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the attempt log into a fresh upsert log and return the resulting daily rollup."""
-    out = work_dir(spark, "stream-daily-activity")
-    return activity_stream.run_daily_activity(spark, data_dir, out, pattern="submits.parquet")
+def streaming_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the attempt log into the upsert log under ``out_dir`` and return the daily rollup.
+
+    A second call with the same folder goes on where the first one ended; by default each
+    call takes a fresh folder.
+    """
+    return activity_stream.run_daily_activity(spark, readers.table_path(data_dir, "submits"), out_dir or work_dir(spark, "stream-daily-activity"))
+
 
+def streaming_user_recency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the attempt log into the per-user table under ``out_dir`` and return it; restarts like the rollup."""
+    return activity_stream.run_user_recency(spark, readers.table_path(data_dir, "submits"), out_dir or work_dir(spark, "stream-user-recency"))
 
-def streaming_user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the attempt log into a fresh per-user table and return it."""
-    out = work_dir(spark, "stream-user-recency")
-    return activity_stream.run_user_recency(spark, data_dir, out, pattern="submits.parquet")
 
+def rfm_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replay the log one date per nightly run into ``store`` and return the stored table.
 
-def rfm_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log one date per nightly run into a fresh store and return the stored table."""
-    return incremental.replay(spark, _submits(spark, data_dir), work_dir(spark, "rfm-store"))
+    A second call with the same folder only folds in dates it lacks.
+    """
+    return incremental.replay(spark, _submits(spark, data_dir), store or work_dir(spark, "rfm-store"))

@@ -118,22 +118,22 @@ def attempts_to_solve(submits: DataFrame) -> DataFrame:
     )
 
 
-def sketch_estimate(col: str, lg_k: int = 12):
+def sketch_estimate(col: str, lg_k: int = 14):
     """Distinct count of ``col`` from a mergeable HyperLogLog sketch (2^lg_k buckets).
 
     Small sets stay in the sketch's exact list mode, so counts below a few hundred are
-    exact; larger ones carry a relative error near 1.04 / sqrt(2^lg_k) (1.6% at 12). Partial
+    exact; larger ones carry a relative error near 1.04 / sqrt(2^lg_k) (0.8% at 14). Partial
     sketches merge on the map side, so no task ever holds a group's values.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def approx_daily_active_users(submits: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_active_users(submits: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct active users per date."""
     return rollups.with_day(submits).groupBy("day").agg(sketch_estimate("user_id", lg_k).alias("active_users_approx"))
 
 
-def approx_daily_tasks(submits: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_tasks(submits: DataFrame, lg_k: int = 14) -> DataFrame:
     """Daily rollup with exact counts and a sketched distinct-task count."""
     return rollups.with_day(submits).groupBy("user_id", "day").agg(
         F.count("submit").alias("n_submits"),

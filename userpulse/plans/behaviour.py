@@ -305,7 +305,7 @@ def task_completion_rate(submits: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def approx_distinct_tasks(submits: DataFrame, window: int = WINDOW, lg_k: int = 12) -> DataFrame:
+def approx_distinct_tasks(submits: DataFrame, window: int = WINDOW, lg_k: int = 14) -> DataFrame:
     """Sketched distinct tasks with a positive attempt number over the last 14 calendar days.
 
     Each active user-day keeps one HyperLogLog sketch; the window merges at most 14 of them,
