@@ -60,3 +60,17 @@ def test_user_recency_matches_batch(spark, sf001):
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_table_stored_as_a_folder_and_second_call(spark, sf0001, tmp_path):
+    folder = tmp_path / "data" / "submits.parquet"
+    folder.mkdir(parents=True)
+    parts = _split(os.path.join(sf0001, "submits.parquet"), str(tmp_path), 3)
+    for path in parts[:2]:
+        os.link(path, folder / os.path.basename(path))
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    jobs.streaming_daily_activity(spark, data, out)
+    os.link(parts[2], folder / os.path.basename(parts[2]))
+    got, want = jobs.streaming_daily_activity(spark, data, out), jobs.daily_activity(spark, sf0001)
+    assert got.exceptAll(want).isEmpty()
+    assert want.exceptAll(got).isEmpty()

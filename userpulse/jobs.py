@@ -108,7 +108,7 @@ def task_weekly_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_features_sorted(_submits(spark, data_dir))
+    return _kept(rfm.rfm_features(_submits(spark, data_dir)), "rfm-features", "user_id", "day")
 
 
 def rfm_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +223,8 @@ def assign_folds(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -
 
 
 def fit_ridge_classifier(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    return modelling.fit_ridge_classifier(spark, _training(spark, data_dir), cutoff)
+    """Weights of the ridge classifier, written as a table for later scoring."""
+    return _kept(modelling.fit_ridge_classifier(spark, _training(spark, data_dir), cutoff), "ridge-weights")
 
 
 def fit_ridge_classifier_cv(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -277,18 +278,23 @@ def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 
 
+def _stream_source(data_dir: str) -> str:
+    """The attempt log as a pattern, since Spark streams a single file only by pattern; it fits a folder too."""
+    return f"{data_dir}/submits.parque[t]"
+
+
 def streaming_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the attempt log into the upsert log under ``out_dir`` and return the daily rollup.
 
     A second call with the same folder goes on where the first one ended; by default each
     call takes a fresh folder.
     """
-    return activity_stream.run_daily_activity(spark, readers.table_path(data_dir, "submits"), out_dir or work_dir(spark, "stream-daily-activity"))
+    return activity_stream.run_daily_activity(spark, _stream_source(data_dir), out_dir or work_dir(spark, "stream-daily-activity"))
 
 
 def streaming_user_recency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the attempt log into the per-user table under ``out_dir`` and return it; restarts like the rollup."""
-    return activity_stream.run_user_recency(spark, readers.table_path(data_dir, "submits"), out_dir or work_dir(spark, "stream-user-recency"))
+    return activity_stream.run_user_recency(spark, _stream_source(data_dir), out_dir or work_dir(spark, "stream-user-recency"))
 
 
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
