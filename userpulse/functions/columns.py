@@ -29,10 +29,9 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def zero(c: str | Column, dtype: str = "long") -> Column:
-    """Replace NULL by 0 of the given type."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col, F.lit(0).cast(dtype))
+def trimmed(text: Column) -> Column:
+    """A text without white space of any kind at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def linear_score(terms: Sequence[tuple[str, float]], intercept: float | None = None) -> Column:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, behaviour, incremental, modelling, monetary, retention, rfm, training
+from userpulse.plans import activity, backtest, behaviour, catalogue, incremental, journeys, modelling, monetary, retention, rfm, segments, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_stream
@@ -278,6 +278,51 @@ def payer_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.payer_churn_rate(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
 
 
+def churn_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.churn_by_payment_method(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY, days: int = 90) -> DataFrame:
+    return segments.rfm_segments(_submits(spark, data_dir), readers.read_payments(spark, data_dir), score_day, days)
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.churn_backtest(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.churn_survival(_submits(spark, data_dir))
+
+
+def quit_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.quit_tasks(_submits(spark, data_dir))
+
+
+def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.study_sessions(_submits(spark, data_dir))
+
+
+def time_to_first_solve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.time_to_first_solve(_submits(spark, data_dir))
+
+
+def publish_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound attempts as the SQL table ``attempts``; the others go to ``attempts_quarantine``."""
+    return catalogue.publish_attempts(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def student_topic_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.student_topic_mastery(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def next_task_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.next_task_suggestions(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
+def calibrated_task_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.calibrated_task_difficulty(_submits(spark, data_dir))
+
+
 def _stream_source(data_dir: str) -> str:
     """The attempt log as a pattern, since Spark streams a single file only by pattern; it fits a folder too."""
     return f"{data_dir}/submits.parque[t]"

@@ -60,6 +60,11 @@ class Calendar:
         lo, hi = observed.agg(F.min("day"), F.max("day")).first()
         return cls(observed, lo, hi)
 
+    def last_settled(self, horizon: int) -> dt.date | None:
+        """The latest observed date that ``horizon`` others follow; None if there is none."""
+        latest = self.observed.orderBy(F.desc("day")).limit(horizon + 1).collect()
+        return latest[horizon]["day"] if len(latest) > horizon else None
+
     def observed_days(self) -> DataFrame:
         return broadcast_if_small(self.observed, rows=self.span)
 
