@@ -61,11 +61,20 @@ def test_task_weekly_difficulty_by_hand(spark):
         (2, t(2024, 1, 1, 10), 1, 7, 2, 1.0, True),
         (3, t(2024, 1, 2, 9), 2, 7, 1, None, None),
         (4, t(2024, 1, 9, 9), 2, 7, 2, 1.0, True),
+        # nobody tried task 7 in the week before
+        (5, t(2024, 1, 23, 9), 1, 7, 3, 0.0, False),
+        (6, t(2024, 1, 23, 9), 1, 8, 1, 1.0, True),
+        (7, t(2024, 1, 23, 9), 1, 9, 1, 1.0, True),
     ]
-    got = [tuple(r) for r in activity.task_weekly_difficulty(spark.createDataFrame(rows, schemas.SUBMITS)).collect()]
+    # task 9 is listed at two levels
+    tasks = spark.createDataFrame([(7, 2, None, 1, 0.5), (8, 2, None, 1, 0.5), (9, 2, None, 1, 0.5), (9, 3, None, 1, 0.5)], schemas.TASKS)
+    got = [tuple(r) for r in activity.task_weekly_difficulty(spark.createDataFrame(rows, schemas.SUBMITS), tasks).collect()]
     assert got == [
-        (7, dt.date(2024, 1, 1), 4, 2, 1, 0.5, None),
-        (7, dt.date(2024, 1, 8), 1, 1, 1, 1.0, 0.5),
+        (7, dt.date(2024, 1, 1), 4, 2, 1, 0.5, None, 2, 0.5),
+        (7, dt.date(2024, 1, 8), 1, 1, 1, 1.0, 0.5, 2, 1.0),
+        (7, dt.date(2024, 1, 22), 1, 1, 0, 0.0, None, 2, 0.5),
+        (8, dt.date(2024, 1, 22), 1, 1, 1, 1.0, None, 2, 0.5),
+        (9, dt.date(2024, 1, 22), 1, 1, 1, 1.0, None, None, None),
     ]
 
 

@@ -46,6 +46,8 @@ def test_cohorts_by_hand(spark):
         (dt.date(2024, 1, 1), 1, 3, 1, 1 / 3),
         (dt.date(2024, 1, 1), 2, 3, 1, 1 / 3),
         (dt.date(2024, 1, 8), 0, 1, 1, 1.0),
+        # nobody of this cohort was active a week later
+        (dt.date(2024, 1, 8), 1, 1, 0, 0.0),
     ]
 
 
@@ -103,6 +105,7 @@ def test_cohort_revenue_by_hand(spark):
     got = [tuple(r) for r in retention.cohort_revenue(submits, payments).collect()]
     assert got == [
         (dt.date(2024, 1, 1), 0, 2, d("10.00"), d("10.00"), 5.0),
+        (dt.date(2024, 1, 1), 1, 2, d("0.00"), d("10.00"), 5.0),
         (dt.date(2024, 1, 1), 2, 2, d("2.50"), d("12.50"), 6.25),
     ]
 
@@ -112,3 +115,16 @@ def test_fourteen_day_horizon_matches_churn_rate_and_rates_grow_with_horizon(spa
     churn = jobs.churn_rate_by_day(spark, sf001)
     assert sens.join(churn, "day").where(sens["churned_14"] != churn["churned"]).count() == 0
     assert sens.where((F.col("churned_7") < F.col("churned_14")) | (F.col("churned_14") < F.col("churned_28"))).count() == 0
+
+
+def test_rates_are_null_until_their_horizon_has_ended(spark):
+    t = dt.datetime
+    # Student 1 is active on 20 dates in a row, student 2 on the first of them only.
+    rows = [(i, t(2024, 1, 1, 9) + dt.timedelta(days=i), 1, 7, 1, 1.0, True) for i in range(20)]
+    submits = _submits(spark, [*rows, (99, t(2024, 1, 1, 9), 2, 7, 1, 1.0, True)])
+    sens = retention.label_horizon_sensitivity(submits).collect()
+    assert [r["churned_7"] for r in sens] == [1] * 13 + [None] * 7
+    assert [r["churn_rate_14"] for r in sens] == [0.5] * 6 + [None] * 14
+    assert {r["churned_28"] for r in sens} == {None}
+    back = retention.reactivation_rate(submits, horizon=17).collect()
+    assert [(r["churned"], r["reactivated"]) for r in back[:7]] == [(1, 0)] * 3 + [(1, None)] * 3 + [(None, None)]

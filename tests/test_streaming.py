@@ -74,3 +74,19 @@ def test_table_stored_as_a_folder_and_second_call(spark, sf0001, tmp_path):
     got, want = jobs.streaming_daily_activity(spark, data, out), jobs.daily_activity(spark, sf0001)
     assert got.exceptAll(want).isEmpty()
     assert want.exceptAll(got).isEmpty()
+
+
+def test_rows_beyond_the_lateness_fail_the_run(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from userpulse.sources import schemas
+
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i, day in enumerate([dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 2, 9), dt.datetime(2024, 1, 1, 9)]):
+        spark.createDataFrame([(i, day, 1, 7, 1, 1.0, True)], schemas.SUBMITS).write.mode("append").parquet(source)
+        if i < 2:
+            S.run_daily_activity(spark, source, out)
+    with pytest.raises(ValueError, match="later than the allowed lateness"):
+        S.run_daily_activity(spark, source, out)

@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the tables it needs from a data folder and returns its result.
 
 Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``submits.parquet``,
-``tasks.parquet`` and ``payments.parquet``. The functions they compose live in
-:mod:`userpulse.plans` and take DataFrames, so they also run on tables from a catalogue.
+``tasks.parquet`` and ``payments.parquet``, or is ``database:NAME`` for the named SQL tables
+of a database. The functions they compose live in :mod:`userpulse.plans` and take DataFrames.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def silent_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_weekly_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.task_weekly_difficulty(_submits(spark, data_dir))
+    return activity.task_weekly_difficulty(_submits(spark, data_dir), readers.read_tasks(spark, data_dir))
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +240,10 @@ def fit_logistic_cv(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
 
 
 def compare_models(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Metrics of the four classifiers; :func:`userpulse.plans.modelling.compare_models` also returns weights."""
-    return modelling.compare_models(spark, _training(spark, data_dir), cutoff).metrics
+    """Metrics of the four classifiers; their weights are written as a table beside them."""
+    report = modelling.compare_models(spark, _training(spark, data_dir), cutoff)
+    _kept(report.weights, "model-weights")
+    return report.metrics
 
 
 def trained_churn_score(

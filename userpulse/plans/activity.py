@@ -142,14 +142,15 @@ def approx_daily_tasks(submits: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def task_weekly_difficulty(submits: DataFrame) -> DataFrame:
+def task_weekly_difficulty(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task and Monday-started week: attempts, students trying and solving it, and the solve rate.
 
-    ``solve_rate_change`` is the change from the task's previous week with attempts, so a
-    task whose catalogue level no longer matches how students fare stands out. Attempts
-    are first reduced per task, week and student (map-side combined, so a very popular
-    task is spread over its students), then counted per task and week; the week-over-week
-    change runs on that small table, whose rows per task are bounded by the weeks.
+    ``task_level`` is the task's catalogue level, NULL if it has none or several.
+    ``level_solve_rate`` is the rate that week over all tasks of that level, so a task whose
+    level no longer fits stands out. ``solve_rate_change`` is the change from the week
+    before, NULL if nobody tried the task then. Attempts are first reduced per task, week and
+    student, so a very popular task is spread over its students; all else runs on a table
+    with one row per task and week.
     """
     week = F.date_trunc("week", to_day("timestamp")).cast("date")
     per_student = submits.groupBy("task_id", week.alias("week"), "user_id").agg(
@@ -160,17 +161,27 @@ def task_weekly_difficulty(submits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempters"),
         F.count_if(F.col("s") > 0).alias("solvers"),
     )
-    rate = F.col("solvers").cast("double") / F.col("attempters").cast("double")
-    previous = F.lag(rate).over(Window.partitionBy("task_id").orderBy("week"))
-    return per_week.select(
-        "task_id",
-        "week",
-        "attempts",
-        "attempters",
-        "solvers",
-        rate.alias("solve_rate"),
-        (rate - previous).alias("solve_rate_change"),
-    ).orderBy("task_id", "week")
+    lowest, highest = F.min("task_level"), F.max("task_level")
+    levels = tasks.groupBy("task_id").agg(F.when(lowest == highest, lowest).alias("task_level"))
+    rate = F.col("solvers") / F.col("attempters")
+    by_task, by_level = Window.partitionBy("task_id").orderBy("week"), Window.partitionBy("task_level", "week")
+    previous = F.when(F.lag("week").over(by_task) == F.date_sub("week", 7), F.lag(rate).over(by_task))
+    of_level = F.sum("solvers").over(by_level) / F.sum("attempters").over(by_level)
+    return (
+        per_week.join(levels, "task_id", "left")
+        .select(
+            "task_id",
+            "week",
+            "attempts",
+            "attempters",
+            "solvers",
+            rate.alias("solve_rate"),
+            (rate - previous).alias("solve_rate_change"),
+            "task_level",
+            F.when(F.col("task_level").isNotNull(), of_level).alias("level_solve_rate"),
+        )
+        .orderBy("task_id", "week")
+    )
 
 
 def _median(values: Column) -> Column:

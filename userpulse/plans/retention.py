@@ -41,22 +41,36 @@ def _offset(week: str) -> Column:
     return (F.datediff(week, "cohort_week") / 7).cast("int")
 
 
-def _cohort_counts(tagged: DataFrame) -> DataFrame:
-    counts = tagged.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
+def _every_week(counts: DataFrame, zeros: dict[str, Column]) -> DataFrame:
+    """Add the elapsed weeks that ``counts`` (cohort_week, week_offset, measures) lacks, with zeros.
+
+    ``counts`` has at most one row for each cohort and week of the log.
+    """
+    latest = F.max(F.date_add("cohort_week", F.col("week_offset") * 7))
+    measures = F.map_from_entries(F.collect_list(F.struct("week_offset", F.struct(*zeros))))
+    cohorts = counts.groupBy("cohort_week").agg(measures.alias("by_week"), latest.alias("latest"))
+    weeks = (F.datediff(F.max("latest").over(Window.partitionBy(F.lit(0))), "cohort_week") / 7).cast("int")
+    grid = cohorts.withColumn("weeks", weeks).select("cohort_week", "by_week", F.explode(F.sequence(F.lit(0), "weeks")).alias("week_offset"))
+    return grid.select(
+        "cohort_week", "week_offset", *[F.coalesce(F.try_element_at("by_week", F.col("week_offset"))[c], zero).alias(c) for c, zero in zeros.items()]
+    )
+
+
+def _cohort_size() -> Column:
     # Every student is active in offset 0 of their own cohort, so that count is the size.
-    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
-    return counts.withColumn("cohort_size", size)
+    return F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
 
 
 def weekly_retention_cohorts(submits: DataFrame) -> DataFrame:
-    """Per cohort week and week offset: cohort size, students active, and the retained share."""
-    counts = _cohort_counts(_with_cohort(active_weeks(submits)))
+    """Per cohort week and elapsed week: cohort size, students active (maybe none), and the retained share."""
+    tagged = _with_cohort(active_weeks(submits))
+    counts = _every_week(tagged.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users")), {"active_users": F.lit(0)})
     return counts.select(
         "cohort_week",
         "week_offset",
-        "cohort_size",
+        _cohort_size().alias("cohort_size"),
         "active_users",
-        (F.col("active_users").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"),
     ).orderBy("cohort_week", "week_offset")
 
 
@@ -67,7 +81,7 @@ def cohort_revenue(submits: DataFrame, payments: DataFrame) -> DataFrame:
     meet the student's active weeks in one exchange by student, where the cohort week is
     found; each side sends at most one row per student-week. Payments made before a
     student's first attempt count in the cohort's first week; students who never attempt
-    anything belong to no cohort. Every offset with activity or payments gets a row.
+    anything belong to no cohort. Every elapsed week gets a row.
     """
     activity = active_weeks(submits).select(
         "user_id", "week", F.lit(True).alias("active"), F.lit(None).cast(REVENUE).alias("amount")
@@ -86,13 +100,13 @@ def cohort_revenue(submits: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.greatest(_offset("week"), F.lit(0)).alias("week_offset"))
         .agg(F.count_if("active").alias("active_users"), F.sum("amount").alias("revenue"))
     )
-    amount = F.coalesce(F.col("revenue"), F.lit(0)).cast(REVENUE)
+    per_offset = _every_week(per_offset, {"active_users": F.lit(0), "revenue": F.lit(0)})
+    amount = F.col("revenue").cast(REVENUE)
     by_cohort = Window.partitionBy("cohort_week")
     running = F.sum(amount).over(
         by_cohort.orderBy("week_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ).cast(REVENUE)
-    # Every member is active in offset 0 of their own cohort, so that count is the size.
-    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(by_cohort)
+    size = _cohort_size()
     return per_offset.select(
         "cohort_week",
         "week_offset",
@@ -122,15 +136,22 @@ def payer_churn_rate(submits: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _once_settled(count: str, calendar: Calendar, horizon: int) -> Column:
+    """``count`` on dates that ``horizon`` observed dates follow, NULL on later ones."""
+    return F.when(F.col("day") <= F.lit(calendar.last_settled(horizon)).cast("date"), F.col(count)).alias(count)
+
+
 def reactivation_rate(submits: DataFrame, horizon: int = 30, window: int = 14) -> DataFrame:
     """Per observed date: students labelled churned, and how many come back within ``horizon`` days.
 
     A student is churned on a date when they were active on or before it and are silent
     over the next ``window`` observed dates (the label of the RFM table). They reactivate
     when they attempt anything in the ``horizon`` calendar days after the date. The share
-    says how final the churn label is. Both frames run on the RFM panel's partitioning.
+    says how final the churn label is. Counts are NULL on dates too recent to tell. Both
+    frames run on the RFM panel's partitioning.
     """
-    panel = observed_counts_panel(submits, Calendar.of(submits))
+    calendar = Calendar.of(submits)
+    panel = observed_counts_panel(submits, calendar)
     joined = recency(F.col("n_submits") > 0).isNotNull()
     churned = joined & (silent_ahead("n_submits", window) == 1)
     back = F.coalesce(F.sum("n_submits").over(W.days_between(1, horizon)), F.lit(0)) > 0
@@ -138,6 +159,8 @@ def reactivation_rate(submits: DataFrame, horizon: int = 30, window: int = 14) -
     return (
         flags.groupBy("day")
         .agg(F.count_if("is_churned").alias("churned"), F.count_if("is_back").alias("reactivated"))
+        .withColumn("churned", _once_settled("churned", calendar, window))
+        .withColumn("reactivated", F.when(F.date_add("day", horizon) <= F.lit(calendar.hi).cast("date"), _once_settled("reactivated", calendar, window)))
         .withColumn(
             "reactivation_rate", F.try_divide(F.col("reactivated").cast("double"), F.col("churned").cast("double"))
         )
@@ -150,9 +173,11 @@ def label_horizon_sensitivity(submits: DataFrame, horizons: tuple[int, ...] = (7
 
     The same joined students are labelled churned when silent over the next ``h``
     observed dates, for each ``h``; comparing the rates shows how much the 14-day choice
-    drives the label. All horizons are windows over one panel partitioned by student.
+    drives the label. A horizon's counts are NULL until it has ended. All horizons are
+    windows over one panel partitioned by student.
     """
-    panel = observed_counts_panel(submits, Calendar.of(submits))
+    calendar = Calendar.of(submits)
+    panel = observed_counts_panel(submits, calendar)
     joined = recency(F.col("n_submits") > 0).isNotNull()
     flags = panel.select(
         "day",
@@ -166,6 +191,7 @@ def label_horizon_sensitivity(submits: DataFrame, horizons: tuple[int, ...] = (7
     return (
         flags.groupBy("day")
         .agg(F.count_if("joined").alias("joined"), *[F.count_if(f"churned_{h}").alias(f"churned_{h}") for h in horizons])
+        .select("day", "joined", *[_once_settled(f"churned_{h}", calendar, h) for h in horizons])
         .select("day", "joined", *[f"churned_{h}" for h in horizons], *rates)
         .orderBy("day")
     )

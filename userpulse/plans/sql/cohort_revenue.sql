@@ -10,10 +10,12 @@ rev AS (
                   CAST(date_trunc('week', CAST(p.paid_at AS DATE)) AS DATE)) // 7 AS INTEGER), 0) AS week_offset,
          SUM(p.amount) AS revenue
   FROM pay p JOIN c USING (user_id) GROUP BY 1, 2),
-act AS (
-  SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, uw.week) // 7 AS INTEGER) AS week_offset
-  FROM uw JOIN c USING (user_id) GROUP BY 1, 2),
-grid AS (SELECT cohort_week, week_offset FROM act UNION SELECT cohort_week, week_offset FROM rev)
+last AS (
+  SELECT MAX(week) AS week FROM (
+    SELECT MAX(week) AS week FROM uw UNION ALL SELECT MAX(cohort_week + 7 * week_offset) FROM rev)),
+grid AS (
+  SELECT cohort_week, CAST(unnest(range(0, date_diff('day', cohort_week, last.week) // 7 + 1)) AS INTEGER) AS week_offset
+  FROM sizes, last)
 SELECT g.cohort_week, g.week_offset, s.cohort_size,
        CAST(COALESCE(r.revenue, 0) AS DECIMAL(22, 2)) AS revenue,
        CAST(SUM(COALESCE(r.revenue, 0)) OVER (PARTITION BY g.cohort_week ORDER BY g.week_offset) AS DECIMAL(22, 2))

@@ -15,12 +15,15 @@ per_day AS (
          COUNT(*) FILTER (WHERE gap IS NULL OR gap > 7) AS churned_7,
          COUNT(*) FILTER (WHERE gap IS NULL OR gap > 14) AS churned_14,
          COUNT(*) FILTER (WHERE gap IS NULL OR gap > 28) AS churned_28
-  FROM nxt GROUP BY day)
-SELECT d.day, COALESCE(p.joined, 0) AS joined,
-       COALESCE(p.churned_7, 0) AS churned_7, COALESCE(p.churned_14, 0) AS churned_14,
-       COALESCE(p.churned_28, 0) AS churned_28,
-       CASE WHEN COALESCE(p.joined, 0) = 0 THEN NULL ELSE CAST(p.churned_7 AS DOUBLE) / p.joined END AS churn_rate_7,
-       CASE WHEN COALESCE(p.joined, 0) = 0 THEN NULL ELSE CAST(p.churned_14 AS DOUBLE) / p.joined END AS churn_rate_14,
-       CASE WHEN COALESCE(p.joined, 0) = 0 THEN NULL ELSE CAST(p.churned_28 AS DOUBLE) / p.joined END AS churn_rate_28
-FROM days d LEFT JOIN per_day p USING (day)
-ORDER BY 1
+  FROM nxt GROUP BY day),
+counts AS (
+  SELECT d.day, COALESCE(p.joined, 0) AS joined, MAX(d.pos) OVER () - d.pos AS ahead,
+         CASE WHEN ahead >= 7 THEN COALESCE(p.churned_7, 0) END AS churned_7,
+         CASE WHEN ahead >= 14 THEN COALESCE(p.churned_14, 0) END AS churned_14,
+         CASE WHEN ahead >= 28 THEN COALESCE(p.churned_28, 0) END AS churned_28
+  FROM days d LEFT JOIN per_day p USING (day))
+SELECT day, joined, churned_7, churned_14, churned_28,
+       CAST(churned_7 AS DOUBLE) / NULLIF(joined, 0) AS churn_rate_7,
+       CAST(churned_14 AS DOUBLE) / NULLIF(joined, 0) AS churn_rate_14,
+       CAST(churned_28 AS DOUBLE) / NULLIF(joined, 0) AS churn_rate_28
+FROM counts ORDER BY 1

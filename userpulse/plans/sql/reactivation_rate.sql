@@ -15,9 +15,11 @@ per_day AS (
   SELECT c.day, COUNT(*) AS churned,
          COUNT(*) FILTER (WHERE EXISTS (
            SELECT 1 FROM dd x WHERE x.user_id = c.user_id AND x.day > c.day AND x.day <= c.day + 30)) AS reactivated
-  FROM churned c GROUP BY c.day)
-SELECT d.day, COALESCE(p.churned, 0) AS churned, COALESCE(p.reactivated, 0) AS reactivated,
-       CASE WHEN COALESCE(p.churned, 0) = 0 THEN NULL
-            ELSE CAST(p.reactivated AS DOUBLE) / p.churned END AS reactivation_rate
-FROM days d LEFT JOIN per_day p USING (day)
-ORDER BY 1
+  FROM churned c GROUP BY c.day),
+counts AS (
+  SELECT d.day, CASE WHEN d.pos + 14 <= (SELECT MAX(pos) FROM days) THEN COALESCE(p.churned, 0) END AS churned,
+         CASE WHEN d.pos + 14 <= (SELECT MAX(pos) FROM days) AND d.day + 30 <= (SELECT MAX(day) FROM days)
+              THEN COALESCE(p.reactivated, 0) END AS reactivated
+  FROM days d LEFT JOIN per_day p USING (day))
+SELECT day, churned, reactivated, CAST(reactivated AS DOUBLE) / NULLIF(churned, 0) AS reactivation_rate
+FROM counts ORDER BY 1

@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from userpulse.sources import schemas
 
 
+# Marks a source as a database of named tables.
+DATABASE = "database:"
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with an incompatible type."""
 
@@ -66,27 +70,26 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
-    return conform(spark.read.parquet(path), schema, name)
+def read_table(spark: SparkSession, source: str, schema: T.StructType, name: str) -> DataFrame:
+    """The table ``name`` of ``source``: a folder of Parquet tables, or a database named as ``database:NAME``."""
+    if source.startswith(DATABASE):
+        return conform(spark.table(f"{source.removeprefix(DATABASE)}.{name}"), schema, name)
+    return conform(spark.read.parquet(os.path.join(source, f"{name}.parquet")), schema, name)
 
 
-def read_submits(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_submits(spark: SparkSession, source: str) -> DataFrame:
     """The attempt log, one row per graded attempt, typed as declared."""
-    return read_table(spark, table_path(data_dir, "submits"), schemas.SUBMITS, "submits")
+    return read_table(spark, source, schemas.SUBMITS, "submits")
 
 
-def read_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tasks(spark: SparkSession, source: str) -> DataFrame:
     """The task catalogue, typed as declared; repeated and conflicting rows are kept."""
-    return read_table(spark, table_path(data_dir, "tasks"), schemas.TASKS, "tasks")
+    return read_table(spark, source, schemas.TASKS, "tasks")
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_payments(spark: SparkSession, source: str) -> DataFrame:
     """Subscription charges and refunds, typed as declared."""
-    return read_table(spark, table_path(data_dir, "payments"), schemas.PAYMENTS, "payments")
+    return read_table(spark, source, schemas.PAYMENTS, "payments")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

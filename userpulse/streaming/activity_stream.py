@@ -7,9 +7,8 @@ failure, so a restart neither loses nor double-counts a row. The current table i
 latest version of every key across the batch folders (:func:`current_rows`).
 
 * Daily activity groups by user and event day. The event day also carries the watermark,
-  so a day's state is dropped once the watermark passes it; rows later than the allowed
-  lateness would be dropped, and the default lateness exceeds the 10 days by which rows
-  can arrive late.
+  so a day's state is dropped once the watermark passes it. The default lateness exceeds
+  the 10 days by which rows can arrive late; should Spark drop a later row, the run fails.
 * User recency keeps one state row per user: first and last timestamp, running counts and
   the set of active days (bounded by the calendar).
 """
@@ -99,12 +98,20 @@ def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
+def fail_on_late_rows(query: StreamingQuery) -> None:
+    """Raise if the watermark made Spark drop rows in any of the query's reported batches."""
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        raise ValueError(f"{dropped} rows arrived later than the allowed lateness and are missing from the rollup")
+
+
 def run_daily_activity(
     spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, lateness: str = "14 days"
 ) -> DataFrame:
     """Process everything available under ``source`` and return the current daily rollup."""
     query = start(daily_activity_updates(read_submits_stream(spark, source, pattern), lateness), out_dir)
     query.awaitTermination()
+    fail_on_late_rows(query)
     return current_rows(spark, out_dir, ["user_id", "day"])
 
 
