@@ -28,3 +28,18 @@ def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
     expected = oracle(data_dir, sql.load(name))
     same(actual, expected, list(actual.columns))
+
+
+@pytest.mark.parametrize("day", ["2024-09-05", "2024-11-14", "2024-12-01", "2025-01-30"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_day_equals_its_rows_of_the_training_table(spark, data_root, same, folder, day):
+    import datetime as dt
+
+    from userpulse.plans import training
+
+    day, data_dir = dt.date.fromisoformat(day), os.path.join(data_root, folder)
+    submits, tasks = jobs.load_submits(spark, data_dir), jobs.load_tasks(spark, data_dir)
+    expected = training.training_set(submits, tasks).where(f"day = date'{day}'").drop(training.LABEL)
+    actual = training.set_b_on_day(submits, tasks, day)
+    assert [f.dataType for f in actual.schema] == [f.dataType for f in expected.schema]
+    same(actual.toPandas(), expected.toPandas())

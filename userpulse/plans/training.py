@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userpulse.functions.columns import iso_weekday, linear_score, safe_ratio
+from userpulse.functions.columns import iso_weekday, linear_score, safe_ratio, to_day
 from userpulse.functions.weights import SET_B_INTERCEPT, SET_B_WEIGHTS
 from userpulse.operators import panel as P
 from userpulse.operators import rollups
@@ -41,10 +41,10 @@ def daily_task_rollup(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     return rollups.daily_task_rollup(submits, tasks, broadcast=lambda _df: cat)
 
 
-def set_b_panel(submits: DataFrame, tasks: DataFrame, calendar: Calendar, until: dt.date | None = None) -> DataFrame:
+def set_b_panel(submits: DataFrame, tasks: DataFrame, calendar: Calendar) -> DataFrame:
     daily = daily_task_rollup(submits, tasks).select("user_id", "day", *DAILY)
     users = submits.select("user_id").distinct()
-    return P.expand_panel(daily, calendar, P.OBSERVED, users=users, fill=DAILY, present="on", until=until)
+    return P.expand_panel(daily, calendar, P.OBSERVED, users=users, fill=DAILY, present="on")
 
 
 def set_b_from_panel(panel: DataFrame, window: int = 14) -> DataFrame:
@@ -100,17 +100,56 @@ def set_b_score() -> Column:
     return linear_score(SET_B_WEIGHTS, SET_B_INTERCEPT)
 
 
-def churn_score(submits: DataFrame, tasks: DataFrame, score_day: dt.date) -> DataFrame:
-    """Fixed set B score of every user on ``score_day`` (no rows if it is not an observed date).
+def set_b_on_day(submits: DataFrame, tasks: DataFrame, day: dt.date, window: int = 14) -> DataFrame:
+    """Feature set B of every user on one observed date (no rows on other dates).
 
-    Features look only backwards, so the panel stops at ``score_day``.
+    Equals the rows of that date in the training table, without its label. On one date every
+    feature is a sum over the user's earlier active days, so no panel is built.
     """
-    features = set_b_from_panel(set_b_panel(submits, tasks, Calendar.of(submits), until=score_day))
-    return features.where(F.col("day") == F.lit(score_day)).select(
-        "day", "user_id", set_b_score().alias("predict_14d")
+    until = submits.where(to_day("timestamp") <= F.lit(day))
+    days = sorted(r["day"] for r in until.select(to_day("timestamp").alias("day")).distinct().collect())
+    today, recent = F.col("day") == F.lit(day), F.col("day") >= F.lit(days[-window:][0] if days else day)
+    sums = daily_task_rollup(until, tasks).groupBy("user_id").agg(
+        F.max(F.when(F.col("n_submits") > 0, F.col("day"))).alias("last"),
+        F.count(F.lit(1)).alias("online"),
+        F.sum(F.when(recent, F.col("n_submits"))).alias("submits_w"),
+        F.sum(F.when(recent, F.col("n_solved"))).alias("solved_w"),
+        F.sum("n_solved").alias("solved"),
+        F.max(F.when(today, F.col("avg_level_task"))).alias("level"),
+        F.max(F.when(today, F.col("max_level_task_solved"))).alias("solved_level"),
+        F.sum(F.when(recent, F.col("day_score"))).alias("score_w"),
+        F.sum("day_score").alias("score"),
+    )
+    # Users of the log who had not started by then have rows too.
+    users = submits.select("user_id").distinct().where(F.lit(bool(days) and days[-1] == day))
+    or_zero = lambda name, kind="long": F.coalesce(F.col(name), F.lit(0)).cast(kind)
+    rows_so_far = F.lit(max(len(days), 1))
+    return users.join(sums, "user_id", "left").select(
+        F.lit(day).alias("day"),
+        "user_id",
+        F.lit(day.day / 100.0).alias("month_day"),
+        F.lit(day.month / 10.0).alias("month"),
+        F.lit(day.isoweekday() / 10.0).alias("week_day"),
+        F.datediff(F.lit(day), "last").cast("long").alias("days_offline"),
+        or_zero("online").alias("online_days"),
+        (or_zero("online") / rows_so_far).alias("avg_online"),
+        (rows_so_far - or_zero("online")).alias("offline_days"),
+        ((rows_so_far - or_zero("online")) / rows_so_far).alias("avg_ofline"),
+        (or_zero("submits_w") / F.lit(float(window))).alias("avg_submits_14d"),
+        safe_ratio(F.col("solved_w"), F.col("submits_w")).alias("success_rate_14d"),
+        or_zero("solved").alias("solved_total"),
+        or_zero("level", "double").alias("avg_level_task"),
+        or_zero("solved_level", "int").alias("max_level_task_solved"),
+        or_zero("score_w", "double").alias("day_score_14"),
+        or_zero("score", "double").alias("total_score"),
     )
 
 
+def churn_score(submits: DataFrame, tasks: DataFrame, score_day: dt.date) -> DataFrame:
+    """Fixed set B score of every user on ``score_day`` (no rows if it is not an observed date)."""
+    return set_b_on_day(submits, tasks, score_day).select("day", "user_id", set_b_score().alias("predict_14d"))
+
+
 def churn_score_history(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     """The fixed set B score on every row of the training set."""
     return training_set(submits, tasks).select("day", "user_id", set_b_score().alias("predict_14d"))
