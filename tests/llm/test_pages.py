@@ -1,4 +1,6 @@
-from userpulse.llm.html_extraction import extract_main_text
+import pytest
+
+from userpulse.llm.html_extraction import extract_main_text, read_page
 
 # Pages made up for these tests, in the manner of one site's template.
 PAGE = (
@@ -24,6 +26,31 @@ def test_article_is_preferred(spark):
     assert _texts(spark, [(1, None, html, None)]) == {1: "Head\n\nBody\n\nMore"}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body class='has-sidebar search'><p>Text</body>",
+        "<article class='post comments-open'><p>Text</article>",
+        "<div class='post comments-open'><p>Text</div>",
+        "<div class='elementor-widget'><div class='elementor-widget-container' data-id='4ad5'>Text</div></div>",
+        "<article><h2 id='how-to-share'>Text</h2></article>",
+        "<section id='related-work'><h2 id='search'>Text</h2></section>",
+        "<article><pre><span class='hljs-comment'>Text</span></pre></article>",
+        "<div><pre><span class='token comment'>Text</span></pre></div>",
+        "<article><p><a class='popup'>Text</a></article>",
+    ],
+)
+def test_names_that_only_mention_an_aside(html):
+    assert [words for _, words in read_page(html)[1]] == ["Text"]
+
+
+@pytest.mark.parametrize(
+    "attributes", ["class=ad", "class='box comment-list'", "id=comment-12", "id='cookie-banner'", "class='site-footer'", "class='post-comments'", "role=navigation", "class='header-top'"]
+)
+def test_asides_are_left_out(attributes):
+    assert [words for _, words in read_page(f"<div {attributes}><p>Aside</p></div><p>Text")[1]] == ["Text"]
+
+
 def test_copies_keep_their_text(spark):
     rows = [(i, "http://c.example/", "<article><p>Same text</p></article>", None) for i in range(6)]
     assert set(_texts(spark, rows).values()) == {"Same text"}

@@ -26,7 +26,7 @@ MIN_PAGES = 3
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 _RAW = "script|style|noscript|template|textarea|iframe|svg|select"
 TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.I | re.S)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Tags within a line of text; all others begin and end blocks.
@@ -34,17 +34,45 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # Tags whose end is often left out.
 UNCLOSED = set("p li dt dd tr td th option".split())
 ASIDE_TAGS = set("head nav aside footer form button dialog menu".split())
+# Tags that hold the page or head a part of it; their names tell how a page looks or link to a heading.
+NEVER_ASIDE = set("html body main h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark what isn't part of the article.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+# Words before such a name that say where the element is, and words after it that tell the state of what is around it.
+PLACES = set("site page main post article entry top bottom left right primary secondary global".split())
+STATES = set("open opened closed enabled disabled active inactive on off free hidden visible".split())
+
+
+def _names(attributes: str) -> set[str]:
+    """What an element is called, for each class, id and role.
+
+    The first word of a compound class names the element, as in comment-list; later ones
+    often name what it belongs to or has, as in elementor-widget or has-sidebar. An id may
+    be a heading's text, so it counts only if all its words do.
+    """
+    names = set()
+    for m in NAMED.finditer(attributes):
+        for name in (m[2] or m[3] or m[4] or "").lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if len(words) > 1 and words[0] in PLACES and words[1] != "header":
+                del words[0]
+            if words and not STATES & set(words[1:]) and (m[1].lower() != "id" or ASIDE_NAMES.issuperset(words[1:])):
+                names.add(words[0])
+    return names
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
-    names = {word for m in NAMED.finditer(attributes) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    if tag in NEVER_ASIDE or (tag in INLINE and in_article):
+        return False
+    if tag in INLINE or tag == "article":
+        # Only whole names count here: parts of them are about the text.
+        return any(not ASIDE_NAMES.isdisjoint((m[2] or m[3] or m[4] or "").lower().split()) for m in NAMED.finditer(attributes))
+    names = _names(attributes)
     return bool(names & ASIDE_NAMES) or ("header" in names and not in_article)
 
 
@@ -91,7 +119,7 @@ def read_page(html: str) -> tuple[Counter, list[tuple[int, str]]]:
             # Inline tags matter only where they are set apart from the text.
             if m[2] and stack[-1][0] == tag:
                 close(tag)
-            if m[2] or not _is_aside(tag, m[4], True):
+            if m[2] or "/pre/" in f"{stack[-1][1]}/" or not _is_aside(tag, m[4], stack[-1][3]):
                 continue
         if m[2]:
             close(tag)
