@@ -29,9 +29,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the largest id.
+
+    Lines that the copies shared were left in that one only.
+    """
     groups = simhash_dedup.group_near_copies(docs)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    keepers = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     return docs.join(keepers, "doc_id", "left_semi").select(*docs.columns)
 
 
