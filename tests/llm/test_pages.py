@@ -56,6 +56,26 @@ def test_copies_keep_their_text(spark):
     assert set(_texts(spark, rows).values()) == {"Same text"}
 
 
+# Versions of one article made up for these tests, which differ in one paragraph.
+VERSION = "<h1>One title</h1><p>A first paragraph that all versions have.</p><blockquote>A second one that they have.</blockquote><p>Edited {0}</p>"
+VERSION_TEXT = "One title\n\nA first paragraph that all versions have.\n\nA second one that they have.\n\nEdited {0}"
+
+
+def test_versions_of_a_marked_article_keep_what_they_share(spark):
+    rows = [(i, "http://d.example/", f"<p>Around</p><article>{VERSION.format(i)}</article>", None) for i in range(4)]
+    assert _texts(spark, rows) == {i: VERSION_TEXT.format(i) for i in range(4)}
+
+
+def test_versions_count_as_one_page(spark):
+    html = "<html><body><div><p>Welcome</p>{0}</div></body></html>"
+    versions = [(i, "http://e.example/", html.format(VERSION.format(i)), None) for i in range(6)]
+    others = [(i, "http://e.example/", html.format(f"<h1>Title {i}</h1><p>Quite another text {i}</p>"), None) for i in range(6, 9)]
+    want = {i: VERSION_TEXT.format(i) for i in range(6)} | {i: f"Title {i}\n\nQuite another text {i}" for i in range(6, 9)}
+    assert _texts(spark, versions + others) == want
+    # Alone they tell nothing about their host's template.
+    assert _texts(spark, versions) == {i: "Welcome\n\n" + VERSION_TEXT.format(i) for i in range(6)}
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "plain text", 4: "<p>cut &am", 5: "<!-- never closed <p>x", 6: "<p>a</i></div>b</p>c < d", 7: "<script>x", 8: "<span class=ad>buy</span>ok"}
     got = _texts(spark, [(i, "not a url", h, None) for i, h in pages.items()])

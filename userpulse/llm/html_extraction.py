@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
 from html import unescape
 
 import pyarrow as pa
@@ -76,8 +77,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names & ASIDE_NAMES) or ("header" in names and not in_article)
 
 
-def read_page(html: str) -> tuple[Counter, list[tuple[int, str]]]:
-    """(how often each template token occurs, the text blocks that may be content).
+def read_page(html: str) -> tuple[Counter, list[tuple[int, str]], bool]:
+    """(how often each template token occurs, the text blocks that may be content, whether the page marks an article).
 
     Tokens are hashes of a tag or text together with the tags around it. If the page marks
     an article, only its blocks count as content.
@@ -136,7 +137,7 @@ def read_page(html: str) -> tuple[Counter, list[tuple[int, str]]]:
     text.append(html[at:])
     end_block()
     marked = any(article for _, _, article in blocks)
-    return tokens, [(token, words) for token, words, article in blocks if article or not marked]
+    return tokens, [(token, words) for token, words, article in blocks if article or not marked], marked
 
 
 def _parsed(html: str):
@@ -144,13 +145,14 @@ def _parsed(html: str):
     token = pa.struct([("token", pa.int64()), ("text", pa.bool_()), ("n", pa.int32())])
     block = pa.struct([("token", pa.int64()), ("words", pa.string())])
 
-    @F.arrow_udf("struct<tokens:array<struct<token:bigint,text:boolean,n:int>>,blocks:array<struct<token:bigint,words:string>>>")
+    @F.arrow_udf("struct<tokens:array<struct<token:bigint,text:boolean,n:int>>,blocks:array<struct<token:bigint,words:string>>,marked:boolean>")
     def parsed(pages: pa.Array) -> pa.Array:
         out = []
         for page in pages:
-            tokens, blocks = read_page(page.as_py() or "")
-            out.append({"tokens": [{"token": t, "text": x, "n": n} for (t, x), n in tokens.items()], "blocks": [{"token": t, "words": w} for t, w in blocks]})
-        return pa.array(out, pa.struct([("tokens", pa.list_(token)), ("blocks", pa.list_(block))]))
+            tokens, blocks, marked = read_page(page.as_py() or "")
+            found = [{"token": t, "text": x, "n": n} for (t, x), n in tokens.items()]
+            out.append({"tokens": found, "blocks": [{"token": t, "words": w} for t, w in blocks], "marked": marked})
+        return pa.array(out, pa.struct([("tokens", pa.list_(token)), ("blocks", pa.list_(block)), ("marked", pa.bool_())]))
 
     return parsed(html)
 
@@ -172,21 +174,52 @@ def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     return classes.where("has_tags and size(texts) > 0").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
 
 
+def _copied_pages(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """(host, page) of the pages that have most of their text in common with most of their host.
+
+    Texts weigh by the square of their length, as articles have longer ones than menus.
+    """
+    sized = pages.select("host", "page", F.transform("blocks", lambda b: F.struct(b["token"].alias("token"), F.length(b["words"]).cast("double").alias("size"))).alias("sized"))
+    weight = lambda blocks: F.aggregate(blocks, F.lit(0.0), lambda total, b: total + b["size"] * b["size"])
+    fixed = F.filter("sized", lambda b: F.array_contains("fixed", b["token"]))
+    return sized.join(templates, "host").where(2 * weight(fixed) > weight(F.col("sized"))).select("host", "page")
+
+
+def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, fixed) as ``template_texts`` gives them if near copies count as one page.
+
+    What near copies share looks like a template, but is their article. Where a host has
+    such pages all but one are set aside, and its template is deduced anew from the rest.
+    """
+    found = []
+    while True:
+        templates = stored(template_texts(pages, min_pages), "page-templates")
+        copied = stored(_copied_pages(pages, templates), "copied-pages")
+        groups = stored(copied.groupBy("host").agg(F.min("page").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copied-hosts")
+        found.append(templates.join(groups, "host", "left_anti"))
+        if groups.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        gone = copied.join(groups, "host").where("page != kept").select("host", "page").distinct()
+        rest = pages.join(groups.select("host"), "host", "left_semi").join(gone, ["host", "page"], "left_anti")
+        pages = stored(rest.dropDuplicates(["host", "page"]), "distinct-pages")
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
     """Add ``text``, the main text of each page, to every row of ``pages``.
 
     Blocks are in page order with an empty line between them; white space within a block
     is one space. Null and empty pages get an empty text. Pages without a host share one
-    template. A page that consists of template texts only, as when all pages of a host are
-    copies, keeps them. Existing columns named ``text`` are replaced.
+    template. A marked article keeps all its blocks, also those that other pages repeat, and
+    a page that consists of template texts only keeps them. Existing columns named ``text``
+    are replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parsed = stored(
         pages.select(carried(pages.drop(html), ["text"]).alias("_page"), host.alias("host"), F.xxhash64(html).alias("page"), _parsed(html).alias("parsed")), "parsed-pages"
-    ).select("_page", "host", "page", "parsed.tokens", "parsed.blocks")
+    ).select("_page", "host", "page", "parsed.tokens", "parsed.blocks", "parsed.marked")
     # Templates are stored first, so that their size is known when the join is planned: small
     # ones go to the pages, and only larger ones make the pages' texts move.
-    joined = parsed.join(stored(template_texts(parsed, min_pages), "page-templates"), "host", "left")
+    joined = parsed.join(stored(host_templates(parsed.drop("_page"), min_pages), "host-templates"), "host", "left")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("fixed", b["token"]), F.lit(False)))
-    slots = F.when(F.size(own) > 0, own).otherwise(F.col("blocks"))
+    slots = F.when(~F.col("marked") & (F.size(own) > 0), own).otherwise(F.col("blocks"))
     return joined.select("_page.*", F.array_join(F.transform(slots, lambda b: b["words"]), "\n\n").alias("text"))
