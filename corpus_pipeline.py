@@ -31,11 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the largest id.
 
-    Lines that the copies shared were left in that one only.
+    Lines that the copies shared were left in that one only. A document without an id stays
+    if it has no near copy with one; of several such copies one stays.
     """
-    groups = simhash_dedup.group_near_copies(docs)
-    keepers = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
-    return docs.join(keepers, "doc_id", "left_semi").select(*docs.columns)
+    key, columns = "doc_id", docs.columns
+    if not docs.where(F.col("doc_id").isNull()).isEmpty():
+        # Row numbers in the order of the ids stand in for them, missing ones first.
+        key = "_row"
+        docs = stored(docs.sort(F.col("doc_id").asc_nulls_first()).withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.group_near_copies(docs, key)
+    keepers = groups.groupBy("component_id").agg(F.max("doc_id").alias(key))
+    return docs.join(keepers, key, "left_semi").select(*columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_shared_lines_outlive_near_copies(spark):
     cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_copies(spark, cleaned, "").collect()}
     assert kept == dict([copies[-1], (9, "\n".join(_short_lines(2)))])
+
+
+def test_documents_without_an_id(spark):
+    texts = ["\n".join(_short_lines(seed)) for seed in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (None, texts[2]), (-5, texts[2]), (3, texts[2] + " more"), (4, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r["doc_id"], r["text"].removesuffix(" more")) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (None, texts[1]), (3, texts[2]), (4, texts[3])], key=str)
