@@ -3,8 +3,8 @@
 Pages of one host come from a template. Tokens that the template itself writes, tags as
 well as fixed texts, occur equally often on the same pages: they share an occurrence vector
 and so form an equivalence class. A class that spans most pages of the host and holds tags
-is part of the template; nested classes give its inner structure. What is left are
-the slots that the site fills in, and of these the ones with the article are extracted.
+is part of the template. The texts that are left are what the site fills in, and of these
+the ones with the article are extracted.
 """
 
 from __future__ import annotations
