@@ -7,17 +7,21 @@ numbers and digests in place of long texts so that results can be compared cheap
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from userpulse.llm import byte_bpe, exact_dedup, html_extraction, line_dedup, quality_classifier, quality_rules, sharding, simhash_dedup, source_mix, token_counts
+from userpulse.llm import byte_bpe, centroid_clusters, exact_dedup, html_extraction, line_dedup, quality_classifier, quality_rules, sharding, simhash_dedup, source_mix, token_counts, url_filter
 from userpulse.llm.tables import stored, words
 
 TOKEN_LIMIT = 4_096
 KEEP_SCORE = 0.7
 SHARDS = 40
+CLUSTERS, CLUSTER_ROUNDS, VECTOR_SIZE, VECTOR_SCALE = 16, 3, 64, 64
+# (host, path, verdict): what is known of some sites and of parts of them.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 # Weights of the sources in order, repeating, and the size of the mix against the corpus.
 SOURCE_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
@@ -112,3 +116,25 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every whole embedding, on vectors scaled to integers, and how tight the clusters are."""
+    x = F.col("embedding")
+    whole = _table(spark, data_dir, "embeddings").where(F.size(x) == VECTOR_SIZE).where(F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))))
+    scaled = F.transform(x, lambda v: F.floor(v.cast("double") * VECTOR_SCALE))
+    order = F.sha2(F.concat_ws(":", F.lit("1"), "vec_id"), 256)
+    found, centroids = centroid_clusters.cluster_vectors(whole.select("vec_id", "embedding"), scaled, order, CLUSTERS, CLUSTER_ROUNDS)
+    members = stored(found.select("vec_id", "cluster", "distance"), "embedding-clusters")
+    digests = [(i, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    # One row for each cluster.
+    about = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return members.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address is allowed, by rule or by what its words suggest."""
+    pages = _table(spark, data_dir, "pages")
+    counts = stored(url_filter.page_word_counts(pages), "page-words")
+    return url_filter.judge_urls(pages.select("page_id", "url"), counts, URL_RULES).drop("url")
