@@ -52,6 +52,32 @@ def test_narrower_integer_types_widen(spark, sf0001):
     assert loaded.count() == df.count()
 
 
+@pytest.mark.parametrize(
+    ("change", "problem"),
+    [(lambda df: df.drop("score"), "missing column score"), (lambda df: df.withColumn("submit", F.col("submit").cast("string")), "column submit is string")],
+)
+def test_one_part_that_does_not_fit_fails(spark, sf0001, tmp_path, change, problem):
+    df = spark.read.parquet(os.path.join(sf0001, "submits.parquet"))
+    path = str(tmp_path / "submits.parquet")
+    df.repartition(3).write.parquet(path)
+    change(df.limit(5)).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(readers.SchemaMismatch, match=problem):
+        readers.read_submits(spark, str(tmp_path))
+
+
+def test_parts_of_other_widths_and_folders_by_date(spark, sf0001, tmp_path):
+    df = spark.read.parquet(os.path.join(sf0001, "submits.parquet"))
+    narrow = df.withColumns({"user_id": F.col("user_id").cast("int"), "score": F.col("score").cast("float")})
+    path = str(tmp_path / "submits.parquet")
+    for part in (df, narrow):
+        part.withColumn("day of log", F.to_date("timestamp")).where("`day of log` < '2024-09-20'").write.mode("append").partitionBy("day of log").parquet(path)
+    loaded = readers.read_submits(spark, str(tmp_path))
+    want = df.where("timestamp < '2024-09-20'")
+    assert loaded.schema == schemas.SUBMITS
+    assert loaded.count() == 2 * want.count()
+    assert loaded.select("user_id").exceptAll(want.union(want).select("user_id")).isEmpty()
+
+
 def test_training_csv_round_trip(spark, sf0001):
     from userpulse.plans import training
 

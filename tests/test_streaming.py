@@ -1,12 +1,16 @@
 """Streaming jobs: micro-batches in file order, a stop and restart, late rows, exact results."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from userpulse import jobs
+from userpulse.plans import sql
+from userpulse.sources import schemas
 from userpulse.streaming import activity_stream as S
 
 
@@ -21,11 +25,6 @@ def _split(src_file: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
-def _drain(spark, updates, out_dir):
-    query = S.start(updates, out_dir)
-    query.awaitTermination()
-
-
 def test_daily_activity_survives_restart(spark, sf001):
     incoming = tempfile.mkdtemp(prefix="stream-in-")
     staged = tempfile.mkdtemp(prefix="stream-staged-")
@@ -33,13 +32,10 @@ def test_daily_activity_survives_restart(spark, sf001):
     paths = _split(os.path.join(sf001, "submits.parquet"), staged, 6)
     for p in paths[:3]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
-    stream = S.read_submits_stream(spark, incoming, "submits-*.parquet", max_files_per_trigger=1)
-    _drain(spark, S.daily_activity_updates(stream), out)
+    S.run_daily_activity(spark, incoming, out, "submits-*.parquet", files_per_batch=1)
     for p in paths[3:]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
-    stream = S.read_submits_stream(spark, incoming, "submits-*.parquet", max_files_per_trigger=1)
-    _drain(spark, S.daily_activity_updates(stream), out)
-    got = S.current_rows(spark, out, ["user_id", "day"])
+    got = S.run_daily_activity(spark, incoming, out, "submits-*.parquet", files_per_batch=1)
     want = jobs.daily_activity(spark, sf001)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
@@ -76,17 +72,39 @@ def test_table_stored_as_a_folder_and_second_call(spark, sf0001, tmp_path):
     assert want.exceptAll(got).isEmpty()
 
 
-def test_rows_beyond_the_lateness_fail_the_run(spark, tmp_path):
-    import datetime as dt
-
-    import pytest
-
-    from userpulse.sources import schemas
-
+def test_rows_that_come_months_late_count(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     for i, day in enumerate([dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 2, 9), dt.datetime(2024, 1, 1, 9)]):
         spark.createDataFrame([(i, day, 1, 7, 1, 1.0, True)], schemas.SUBMITS).write.mode("append").parquet(source)
-        if i < 2:
-            S.run_daily_activity(spark, source, out)
-    with pytest.raises(ValueError, match="later than the allowed lateness"):
-        S.run_daily_activity(spark, source, out)
+        found = S.run_daily_activity(spark, source, out)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, dt.date(2024, m, d), 1, 1, 1) for m, d in ((1, 1), (3, 1), (3, 2))]
+
+
+def _split_log(data_dir, folder, parts):
+    """The attempt log and payments in several files each, the log's in reverse order of time."""
+    for name, key in (("submits", "timestamp"), ("payments", "paid_at")):
+        table = pq.read_table(os.path.join(data_dir, f"{name}.parquet")).sort_by([(key, "descending" if name == "submits" else "ascending")])
+        os.makedirs(folder / f"{name}.parquet", exist_ok=True)
+        for i in parts:
+            size = -(-table.num_rows // 4)
+            pq.write_table(table.slice(i * size, size), folder / f"{name}.parquet" / f"{i}.parquet")
+
+
+@pytest.mark.parametrize("name", ["student_silence_alerts", "unused_payments"])
+def test_alerts_equal_sql_in_any_order_and_across_restarts(spark, sf0001, data_root, oracle, same, tmp_path, name):
+    want = oracle(sf0001, sql.load(name))
+    assert len(want) > 5
+    job, out = getattr(jobs, name), tmp_path / "out"
+    same(job(spark, sf0001).toPandas(), want)
+    for parts in ([0, 2], [1], [3]):
+        _split_log(sf0001, tmp_path / "data", parts)
+        got = job(spark, str(tmp_path / "data"), str(out))
+    same(got.toPandas(), want)
+    # What was raised and not withdrawn is what stands.
+    changes = spark.read.parquet(str(out / "changes"))
+    standing = changes.groupBy(*got.columns).agg(F.sum(F.when(F.col("withdrawn"), -1).otherwise(1)).alias("n"))
+    assert standing.where("n not in (0, 1)").isEmpty()
+    same(standing.where("n = 1").drop("n").toPandas(), want)
+    assert changes.where("withdrawn").count() > 0
+    # Without new rows, nothing changes.
+    same(job(spark, str(tmp_path / "data"), str(out)).toPandas(), want)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from userpulse.plans import activity, backtest, behaviour, catalogue, incremental, journeys, modelling, monetary, retention, rfm, segments, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
-from userpulse.streaming import activity_stream
+from userpulse.streaming import activity_spans, activity_stream
 
 # Scoring date of the published scores, and the label cutoff 14 days before it.
 SCORE_DAY = dt.date(2025, 1, 30)
@@ -325,9 +325,9 @@ def calibrated_task_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.calibrated_task_difficulty(_submits(spark, data_dir))
 
 
-def _stream_source(data_dir: str) -> str:
-    """The attempt log as a pattern, since Spark streams a single file only by pattern; it fits a folder too."""
-    return f"{data_dir}/submits.parque[t]"
+def _stream_source(data_dir: str, table: str = "submits") -> str:
+    """A table as a pattern, since Spark streams a single file only by pattern; it fits a folder too."""
+    return f"{data_dir}/{table}.parque[t]"
 
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -344,6 +344,22 @@ def streaming_user_recency(spark: SparkSession, data_dir: str, out_dir: str | No
     return activity_stream.run_user_recency(spark, _stream_source(data_dir), out_dir or work_dir(spark, "stream-user-recency"))
 
 
+def student_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 14) -> DataFrame:
+    """Follow the attempt log and return one alert for each time a student was silent for ``days``.
+
+    ``out_dir`` keeps what is known, and under ``changes`` what each batch of the log raised
+    or withdrew; a second call with it goes on where the first one ended.
+    """
+    return activity_spans.run_silence_alerts(spark, _stream_source(data_dir), out_dir or work_dir(spark, "silence-alerts"), dt.timedelta(days=days))
+
+
+def unused_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 7) -> DataFrame:
+    """Follow payments and attempts, and return payments that no attempt followed within ``days``; restarts like the alerts."""
+    return activity_spans.run_unused_payments(
+        spark, _stream_source(data_dir), _stream_source(data_dir, "payments"), out_dir or work_dir(spark, "unused-payments"), dt.timedelta(days=days)
+    )
+
+
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replay the log one date per nightly run into ``store`` and return the stored table.
 

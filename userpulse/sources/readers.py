@@ -1,13 +1,15 @@
 """Scans and sinks: typed reads of the attempt log, catalogue and payments, and writers.
 
-Reads select only the declared columns, so Catalyst prunes everything else at the Parquet
-scan, and cast each column to its declared type after checking that the stored type can
-be widened to it safely.
+Reads use the declared schema, so Catalyst prunes every other column at the Parquet scan.
+Spark would read a column that some part file lacks as NULL, so the schema of every part is
+first compared with the declared one.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from userpulse.sources import schemas
 
 # Marks a source as a database of named tables.
 DATABASE = "database:"
+FOOTER_READERS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -48,33 +51,48 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(declared, _WIDENINGS.get(type(stored), ()))
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
-    """Select the declared columns of ``df`` with their declared types, or raise SchemaMismatch."""
-    stored = {f.name: f.dataType for f in df.schema.fields}
+def mismatches(stored: T.StructType, schema: T.StructType) -> list[str]:
+    """What keeps a table stored as ``stored`` from being read as ``schema``."""
+    found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in schema.fields:
-        if field.name not in stored:
+        if field.name not in found:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(stored[field.name], field.dataType):
-            problems.append(
-                f"column {field.name} is {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    if problems:
+        elif not _compatible(found[field.name], field.dataType):
+            problems.append(f"column {field.name} is {found[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+    return problems
+
+
+def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
+    """Select the declared columns of ``df`` with their declared types, or raise SchemaMismatch."""
+    if problems := mismatches(df.schema, schema):
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select(
-        [
-            F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
+    """The Parquet table at ``path``, read as ``schema``; SchemaMismatch if any of its files does not fit.
+
+    Only the files' footers are read for the check, many at a time.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    files = [unquote(f) for f in table.inputFiles()]
+    # Columns that folders hold in their names, as in day=2024-09-02, are not in the files.
+    in_folder = any(os.path.basename(f) != os.path.basename(path) for f in files)
+    reader = spark.read.option("basePath", path) if in_folder else spark.read
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        stored = list(pool.map(lambda file: reader.parquet(file).schema, files))
+    for file, found in zip(files, stored, strict=True):
+        if problems := mismatches(found, schema):
+            raise SchemaMismatch(f"{name}: {os.path.basename(file)}: " + "; ".join(problems))
+    return table.select(*[f.name for f in schema.fields])
 
 
 def read_table(spark: SparkSession, source: str, schema: T.StructType, name: str) -> DataFrame:
     """The table ``name`` of ``source``: a folder of Parquet tables, or a database named as ``database:NAME``."""
     if source.startswith(DATABASE):
         return conform(spark.table(f"{source.removeprefix(DATABASE)}.{name}"), schema, name)
-    return conform(spark.read.parquet(os.path.join(source, f"{name}.parquet")), schema, name)
+    return read_files(spark, os.path.join(source, f"{name}.parquet"), schema, name)
 
 
 def read_submits(spark: SparkSession, source: str) -> DataFrame:

@@ -1,62 +1,50 @@
 """Structured Streaming jobs over the attempt log.
 
-Both jobs read the log as a stream of Parquet files with the declared schema, keep their
-aggregation state in the query's checkpoint, and write each micro-batch's changed rows to
-an upsert log: one folder per batch id, overwritten if the batch is replayed after a
-failure, so a restart neither loses nor double-counts a row. The current table is the
-latest version of every key across the batch folders (:func:`current_rows`).
-
-* Daily activity groups by user and event day. The event day also carries the watermark,
-  so a day's state is dropped once the watermark passes it. The default lateness exceeds
-  the 10 days by which rows can arrive late; should Spark drop a later row, the run fails.
+Both jobs read the log as a stream of Parquet files with the declared schema and write what
+each micro-batch changes to a log: one folder per batch id, overwritten if the batch is
+replayed after a failure, so a restart neither loses nor double-counts a row.
+
+* Daily activity adds up counts per user, day and task. Each batch writes the counts of its
+  own rows, and the current rollup is their sum. No state is kept and no row comes too late.
 * User recency keeps one state row per user: first and last timestamp, running counts and
-  the set of active days (bounded by the calendar).
+  the set of active days (bounded by the calendar). The current table is the latest version
+  of every user across the batch folders (:func:`current_rows`).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from userpulse.functions.columns import to_day
 from userpulse.sources import schemas
 
 CHANGES = "changes"
 CHECKPOINT = "_checkpoint"
 
 
-def read_submits_stream(
-    spark: SparkSession, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The attempt log as a stream of Parquet files in folder ``source``, in arrival order.
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+    """A table as a stream of Parquet files in folder ``source``, in arrival order.
 
     ``pattern`` restricts the files read (for example ``submits*.parquet`` in a folder that
     also holds other tables).
     """
-    reader = spark.readStream.schema(schemas.SUBMITS)
+    reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def daily_activity_updates(stream: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Running daily rollup: one updated row per touched (user_id, day) per micro-batch."""
-    event_day = F.to_date("timestamp").cast("timestamp")
-    return (
-        stream.withColumn("event_day", event_day)
-        .withWatermark("event_day", lateness)
-        .groupBy("user_id", "event_day")
-        .agg(
-            F.count("submit").alias("n_submits"),
-            F.size(F.collect_set("task_id")).cast("long").alias("n_tasks"),
-            F.count_if("is_solved").alias("n_solved"),
-        )
-        .select("user_id", F.to_date("event_day").alias("day"), "n_submits", "n_tasks", "n_solved")
-    )
+def daily_counts(attempts: DataFrame) -> DataFrame:
+    """Attempts and successes of each user per day and task."""
+    return attempts.groupBy("user_id", to_day("timestamp").alias("day"), "task_id").agg(F.count("submit").alias("n_submits"), F.count_if("is_solved").alias("n_solved"))
 
 
 def user_recency_updates(stream: DataFrame) -> DataFrame:
@@ -70,20 +58,16 @@ def user_recency_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_log(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, CHANGES, f"batch={batch_id}"))
-
-    return write
+def start(
+    updates: DataFrame, out_dir: str, reduce: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True, name: str | None = None
+) -> StreamingQuery:
+    """Write what each batch of ``updates`` changes, after ``reduce``, to the log under ``out_dir``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = reduce(batch) if reduce else batch
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, CHANGES, f"batch={batch_id}"))
 
-def start(updates: DataFrame, out_dir: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run ``updates`` in update mode into the upsert log under ``out_dir``."""
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out_dir, CHECKPOINT))
-        .foreachBatch(_upsert_log(out_dir))
-    )
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out_dir, CHECKPOINT)).foreachBatch(write)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -98,25 +82,19 @@ def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
-def fail_on_late_rows(query: StreamingQuery) -> None:
-    """Raise if the watermark made Spark drop rows in any of the query's reported batches."""
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        raise ValueError(f"{dropped} rows arrived later than the allowed lateness and are missing from the rollup")
+def summed_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily rollup of everything that the batches under ``out_dir`` counted."""
+    counts = spark.read.parquet(os.path.join(out_dir, CHANGES))
+    return counts.groupBy("user_id", "day").agg(F.sum("n_submits").alias("n_submits"), F.count_distinct("task_id").alias("n_tasks"), F.sum("n_solved").alias("n_solved"))
 
 
-def run_daily_activity(
-    spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, lateness: str = "14 days"
-) -> DataFrame:
+def run_daily_activity(spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Process everything available under ``source`` and return the current daily rollup."""
-    query = start(daily_activity_updates(read_submits_stream(spark, source, pattern), lateness), out_dir)
-    query.awaitTermination()
-    fail_on_late_rows(query)
-    return current_rows(spark, out_dir, ["user_id", "day"])
+    start(read_stream(spark, source, schemas.SUBMITS, files_per_batch, pattern), out_dir, daily_counts).awaitTermination()
+    return summed_days(spark, out_dir)
 
 
 def run_user_recency(spark: SparkSession, source: str, out_dir: str, pattern: str | None = None) -> DataFrame:
     """Process everything available under ``source`` and return the current per-user table."""
-    query = start(user_recency_updates(read_submits_stream(spark, source, pattern)), out_dir)
-    query.awaitTermination()
+    start(user_recency_updates(read_stream(spark, source, schemas.SUBMITS, pattern=pattern)), out_dir).awaitTermination()
     return current_rows(spark, out_dir, ["user_id"])
