@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, backtest, behaviour, catalogue, incremental, journeys, modelling, monetary, retention, rfm, segments, training
+from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, phases, retention, rfm, segments, solving, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_spans, activity_stream
@@ -308,6 +308,26 @@ def time_to_first_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.time_to_first_solve(_submits(spark, data_dir))
 
 
+def task_paths(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    return solving.task_paths(_submits(spark, data_dir), min_share)
+
+
+def gateway_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solving.gateway_tasks(_submits(spark, data_dir))
+
+
+def close_solving_pairs(spark: SparkSession, data_dir: str, minutes: int = 30, min_tasks: int = 2) -> DataFrame:
+    return solving.close_solving_pairs(_submits(spark, data_dir), dt.timedelta(minutes=minutes), min_tasks)
+
+
+def activity_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phases.activity_phases(_submits(spark, data_dir))
+
+
+def churn_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hazard.churn_hazard(_submits(spark, data_dir))
+
+
 def publish_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound attempts as the SQL table ``attempts``; the others go to ``attempts_quarantine``."""
     return catalogue.publish_attempts(_submits(spark, data_dir), _tasks(spark, data_dir))
