@@ -64,6 +64,15 @@ def test_shared_lines(spark, odd_texts, batches):
         assert (r["n_lines"], r["n_dropped"]) == (len(before), len(before) - len(want[r["doc_id"]]))
 
 
+def test_shared_lines_of_repeated_ids_and_long_texts(spark):
+    shared = [f"a line that the long texts share, number {i}" for i in range(60_000)]
+    own = [f"a line of one text only, with number {i}" for i in range(60_000)]
+    texts = [(1, shared[0]), (1, f"{own[0]}\n{shared[0]}\n{shared[0]}"), (2, "\n".join(x for pair in zip(shared, own, strict=True) for x in pair)), (3, "\n".join(shared)), (None, shared[0])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["n_dropped"], r["text"]) for r in line_dedup.drop_shared_lines(docs, min_docs=2).collect())
+    assert found == [(0, 0, shared[0]), (1, 1, ""), (1, 2, own[0]), (2, 60_000, "\n".join(own)), (3, 0, texts[3][1])]
+
+
 def test_fingerprint_by_hand():
     text = "One two THREE four five\n five"
     shingles = ["one two three four", "two three four five", "three four five five"]

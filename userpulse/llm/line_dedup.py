@@ -88,15 +88,25 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     added = ["n_lines", "n_dropped"]
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), carried(docs, added).alias("_doc"), lines.alias("_lines"))
-    found = docs.where(F.col(doc_id).isNotNull() & (F.length(text) >= min_chars)).select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.explode(F.array_distinct(_hashes(lines, min_chars))).alias("hash")
+    # Rows may repeat an id with another text, so places of lines belong to an id and a text.
+    version = F.xxhash64(text)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), version.alias("_version"), carried(docs, [*added, text]).alias("_doc"), lines.alias("_lines"))
+    # Computed before lines are taken apart, or every line would carry the whole text.
+    hashed = docs.where(F.col(doc_id).isNotNull() & (F.length(text) >= min_chars)).select(
+        F.col(doc_id).cast("long").alias("doc_id"), version.alias("version"), _hashes(lines, min_chars).alias("hashes")
     )
-    found = stored(found.where(F.col("hash").isNotNull()).distinct(), "line-hashes")
-    keepers = shared_lines(found, min_docs, batches)
-    dropped = found.join(keepers, "hash").where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id").agg(F.collect_list("hash").alias("_gone"))
-    gone = lambda line: F.array_contains(F.col("_gone"), _hashes(F.array(line), min_chars)[0])
-    left = F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.filter("_lines", lambda line: ~F.coalesce(gone(line), F.lit(False))))
-    out = rows.join(dropped, "doc_id", "left").withColumn("_left", left)
-    whole = [F.array_join("_left", "\n").alias(c) if c == text else F.col(f"_doc.`{c}`") for c in docs.columns if c.lower() not in added]
-    return out.select(*whole, F.size("_lines").cast("long").alias("n_lines"), (F.size("_lines") - F.size("_left")).cast("long").alias("n_dropped"))
+    placed = hashed.select("doc_id", "version", F.posexplode("hashes").alias("place", "hash"))
+    found = placed.where(F.col("hash").isNotNull()).groupBy("doc_id", "hash").agg(F.collect_list(F.struct("version", "place")).alias("places"))
+    found = stored(found, "line-hashes")
+    keepers = shared_lines(found.select("doc_id", "hash"), min_docs, batches)
+    gone = found.join(keepers, "hash").where(F.col("doc_id") != F.col("keeper")).select("doc_id", F.inline("places"))
+    gone = gone.distinct().groupBy("doc_id", F.col("version").alias("_version")).agg(F.array_sort(F.collect_list("place")).alias("_gone"))
+    # One byte for each line up to the last dropped one, so that a line is looked up at once.
+    before = lambda i: F.coalesce(F.get("_gone", i - 1), F.lit(-1))
+    marks = F.transform(F.sequence(F.lit(0), F.size("_gone") - 1), lambda i: F.concat(F.repeat(F.lit("-"), F.get("_gone", i) - before(i) - 1), F.lit("x")))
+    marked = gone.select("doc_id", "_version", F.size("_gone").cast("long").alias("_n"), F.encode(F.array_join(marks, ""), "UTF-8").alias("_marks"))
+    out = rows.join(marked, ["doc_id", "_version"], "left")
+    stays = lambda line, i: F.substr("_marks", i + 1, F.lit(1)) != F.lit(b"x")
+    left = F.when(F.col("_marks").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
+    whole = [F.array_join(left, "\n").alias(c) if c == text else F.col(f"_doc.`{c}`") for c in docs.columns if c.lower() not in added]
+    return out.select(*whole, F.size("_lines").cast("long").alias("n_lines"), F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"))
