@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from userpulse.llm.html_extraction import extract_main_text, read_page
@@ -38,6 +40,7 @@ def test_article_is_preferred(spark):
         "<article><pre><span class='hljs-comment'>Text</span></pre></article>",
         "<div><pre><span class='token comment'>Text</span></pre></div>",
         "<article><p><a class='popup'>Text</a></article>",
+        "<article><div class='has-comments no-ads'>Text</div></article>",
     ],
 )
 def test_names_that_only_mention_an_aside(html):
@@ -45,10 +48,22 @@ def test_names_that_only_mention_an_aside(html):
 
 
 @pytest.mark.parametrize(
-    "attributes", ["class=ad", "class='box comment-list'", "id=comment-12", "id='cookie-banner'", "class='site-footer'", "class='post-comments'", "role=navigation", "class='header-top'"]
+    "attributes", ["class=ad", "class='box comment-list'", "id=comment-12", "id='cookie-banner'", "class='site-footer'", "class='post-comments'", "role=navigation", "class='header-top'", "class='reader-comments'", "class='user-comments'", "class=responses", "class=google-ad", "class='inline-advert'"]
 )
 def test_asides_are_left_out(attributes):
     assert [words for _, words in read_page(f"<div {attributes}><p>Aside</p></div><p>Text")[1]] == ["Text"]
+    assert [words for _, words in read_page(f"<article><div {attributes}><p>Aside</p></div><p>Text</article>")[1]] == (["Aside", "Text"] if "header" in attributes else ["Text"])
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", '<a x="', "<a '", "<!", "</b>", "<p></i>", "<div></b>", "<script "])
+def test_malformed_pages_take_little_time(piece):
+    began = time.process_time()
+    read_page("<p>Text</p>" + piece * (500_000 // len(piece)))
+    assert time.process_time() - began < 5
+
+
+def test_quoted_values_may_hold_tags():
+    assert [words for _, words in read_page("<p title='a > b' data-x = \"<i>\">One</p><p class=x>2 < 3</p>")[1]] == ["One", "2 < 3"]
 
 
 def test_copies_keep_their_text(spark):

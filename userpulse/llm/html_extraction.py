@@ -24,9 +24,11 @@ from userpulse.llm.tables import carried, stored
 # Fewer pages than this say nothing about a template.
 MIN_PAGES = 3
 
-_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# Only a quoted value may hold < or >, so a tag that is never closed ends at the next one and
+# isn't searched for to the end of the page.
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+"""
 _RAW = "script|style|noscript|template|textarea|iframe|svg|select"
-TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.I | re.S)
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^<>]*>", re.I | re.S)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -40,10 +42,13 @@ NEVER_ASIDE = set("html body main h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark what isn't part of the article.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent disqus footer "
-    "masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe toolbar widget".split()
+    "masthead menu modal nav navbar navigation newsletter notice popup promo related replies responses search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
 # Words before such a name that say where the element is, and words after it that tell the state of what is around it.
 PLACES = set("site page main post article entry top bottom left right primary secondary global".split())
+# Names that also count as the last word, as in reader-comments, unless the first only says whether there are any.
+ASIDE_ENDS = set("ad ads advert adverts advertisement comments replies responses".split())
+MENTIONS = set("allow can enable has hide no show with without".split())
 STATES = set("open opened closed enabled disabled active inactive on off free hidden visible".split())
 
 
@@ -62,6 +67,8 @@ def _names(attributes: str) -> set[str]:
                 del words[0]
             if words and not STATES & set(words[1:]) and (m[1].lower() != "id" or ASIDE_NAMES.issuperset(words[1:])):
                 names.add(words[0])
+                if words[-1] in ASIDE_ENDS and words[0] not in MENTIONS:
+                    names.add(words[-1])
     return names
 
 
@@ -85,23 +92,27 @@ def read_page(html: str) -> tuple[Counter, list[tuple[int, str]], bool]:
     """
     tokens: Counter = Counter()
     blocks: list[tuple[int, str, bool]] = []
-    # Open tags: name, path, and whether they lie aside from and in the article.
-    stack = [("", "", False, False)]
+    # Open tags: name, a hash of the tags around it, and whether they lie aside, in the article and in preformatted text.
+    stack = [("", 0, False, False, False)]
+    unended: Counter = Counter()
     text: list[str] = []
 
     def end_block() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
-        _, path, aside, article = stack[-1]
+        _, path, aside, article, _ = stack[-1]
         if words and not aside:
             token = xxhash.xxh64_intdigest(f"{path}#{words}") >> 1
             tokens[token, True] += 1
             blocks.append((token, words, article))
 
     def close(tag: str) -> None:
+        if not unended[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] == tag:
                 end_block()
+                unended.subtract(name for name, *_ in stack[depth:])
                 del stack[depth:]
                 return
             if tag in UNCLOSED and stack[depth][0] not in UNCLOSED:
@@ -120,7 +131,7 @@ def read_page(html: str) -> tuple[Counter, list[tuple[int, str]], bool]:
             # Inline tags matter only where they are set apart from the text.
             if m[2] and stack[-1][0] == tag:
                 close(tag)
-            if m[2] or "/pre/" in f"{stack[-1][1]}/" or not _is_aside(tag, m[4], stack[-1][3]):
+            if m[2] or stack[-1][4] or not _is_aside(tag, m[4], stack[-1][3]):
                 continue
         if m[2]:
             close(tag)
@@ -129,11 +140,12 @@ def read_page(html: str) -> tuple[Counter, list[tuple[int, str]], bool]:
         if tag in UNCLOSED:
             close(tag)
         end_block()
-        _, path, aside, article = stack[-1]
-        inner = f"{path}/{tag}"
-        tokens[xxhash.xxh64_intdigest(inner) >> 1, False] += 1
+        _, path, aside, article, pre = stack[-1]
+        inner = xxhash.xxh64_intdigest(f"{path}/{tag}") >> 1
+        tokens[inner, False] += 1
         if tag != "hr":
-            stack.append((tag, inner, aside or _is_aside(tag, m[4], article), article or tag in ("article", "main")))
+            stack.append((tag, inner, aside or _is_aside(tag, m[4], article), article or tag in ("article", "main"), pre or tag == "pre"))
+            unended[tag] += 1
     text.append(html[at:])
     end_block()
     marked = any(article for _, _, article in blocks)
