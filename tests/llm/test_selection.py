@@ -123,6 +123,15 @@ def test_shards_are_even_and_complete(documents):
     assert {(r["doc_id"], r["shard"], r["slot"]) for r in rows} == {(r["doc_id"], r["shard"], r["slot"]) for r in again}
 
 
+def test_rows_without_ids_are_scattered_too(spark):
+    rows = [(None, f"text {i}", i) for i in range(300)] + [(7, "x", 1), (7, "y", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _bucket int")
+    runs = [sharding.write_shards(d, 3, bucket_bytes=500).collect() for d in (docs, docs.orderBy(F.desc("text")))]
+    first, again = ({(r["text"], r["_bucket"], r["shard"], r["slot"]) for r in run} for run in runs)
+    assert first == again and len(first) == 302
+    assert len({r["shard"] for r in runs[0] if r["_bucket"] < 50}) == 3
+
+
 def test_fewer_rows_than_shards(spark):
     few = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     assert sorted(r["slot"] for r in sharding.write_shards(few, 40).collect()) == [0, 0]

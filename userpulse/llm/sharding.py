@@ -40,8 +40,8 @@ def write_shards(
     Files lie in ``folder``/shard=N, by default in a fresh folder of the shared work
     folder. Adds shard, slot (the row's place in its shard, from 0) and size (bytes of the
     text, none for null, plus a fixed record size); existing columns with these names are
-    replaced. Equal rows stay separate rows. Rows are scattered by ``doc_id``, so only rows
-    that repeat an id have to share a bucket. The order depends on the ids, the seed and
+    replaced. Equal rows stay separate rows. Rows are scattered by ``doc_id``, those without
+    one by their text, so only rows that repeat it have to share a bucket. The order depends on the ids, the seed and
     the number of buckets alone.
     """
     folder = folder or work_dir(docs.sparkSession, "shards")
@@ -49,7 +49,9 @@ def write_shards(
     rows = docs.select(*[c for c in docs.columns if c.lower() not in ("shard", "slot", "size")], size.alias("size"))
     total_bytes = rows.agg(F.sum("size")).first()[0] or 0
     buckets = max(4 * shards, -(-total_bytes // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(buckets)).cast("int")
+    # Rows without an id are scattered by their text.
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text))), F.lit(buckets)).cast("int")
+    spare = "_" * max(map(len, rows.columns)) + "_bucket"
     # One number for each bucket reaches the driver and, as bucket starts, the tasks.
     counts = np.zeros(buckets + 1, dtype=np.int64)
     for r in rows.groupBy(bucket.alias("bucket")).count().toLocalIterator():
@@ -60,11 +62,11 @@ def write_shards(
 
     def shuffle(key: tuple, records: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        records = records.drop_columns(["_bucket"])
+        records = records.drop_columns([spare])
         # Rows arrive in no fixed order.
-        records = records.sort_by([(doc_id, "ascending"), ("size", "ascending")]).take(shuffled(len(records), seed, number))
+        records = records.sort_by([(doc_id, "ascending"), ("size", "ascending"), (text, "ascending")]).take(shuffled(len(records), seed, number))
         shard, slot = shard_and_slot(starts[number] + np.arange(len(records)), shards, total)
         return records.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
-    rows.withColumn("_bucket", bucket).groupBy("_bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(folder)
+    rows.withColumn(spare, bucket).groupBy(spare).applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(schema).parquet(folder).select(*schema.names)
