@@ -29,27 +29,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the largest id.
+    """Keep one document of each group of near copies, the one with the longest text.
 
-    Lines that the copies shared were left in that one only. A document without an id stays
-    if it has no near copy with one; of several such copies one stays.
+    Lines that many documents share were left in one of them only. The longest text is the
+    one that still has such lines; of equally long ones the largest id stays. Rows without an
+    id and rows that repeat one are told apart, and treated like all others.
     """
     key, columns = "doc_id", docs.columns
-    if not docs.where(F.col("doc_id").isNull()).isEmpty():
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         # Row numbers in the order of the ids stand in for them, missing ones first.
         key = "_row"
         docs = stored(docs.sort(F.col("doc_id").asc_nulls_first()).withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash_dedup.group_near_copies(docs, key)
-    keepers = groups.groupBy("component_id").agg(F.max("doc_id").alias(key))
+    groups = simhash_dedup.group_near_copies(docs, key).select(F.col("doc_id").alias(key), "component_id")
+    sized = groups.join(docs.select(key, F.coalesce(F.length("text"), F.lit(0)).alias("chars")), key)
+    keepers = sized.groupBy("component_id").agg(F.max(F.struct("chars", key))[key].alias(key))
     return docs.join(keepers, key, "left_semi").select(*columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for: not at all, once or twice."""
-    size = F.size(words(F.col("text")))
-    sizes = {r["source"]: r["words"] for r in docs.groupBy("source").agg(F.sum(size.cast("long")).alias("words")).collect()}
-    mixed = source_mix.mix(docs, source_targets(sizes), size)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Take every document as often as the mix of sources asks for: not at all, once or twice.
+
+    Documents without words follow the rate of their source. Columns come back as they are.
+    """
+    rows = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("words"), F.struct(*docs.columns).alias("document"))
+    sizes = {r["source"]: r["words"] for r in rows.groupBy("source").agg(F.sum("words").alias("words")).collect()}
+    mixed = source_mix.mix(rows, source_targets(sizes), F.col("words")).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
