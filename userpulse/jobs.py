@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, phases, retention, rfm, segments, solving, training
+from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, phases, retention, rfm, segments, solve_times, solving, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_spans, activity_stream
@@ -26,12 +26,12 @@ def _submits(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_submits(spark, data_dir)
 
 
-def _kept(df: DataFrame, name: str, *order: str) -> DataFrame:
-    """Write a job's result as a table in the shared work folder and return that table.
+def _kept(df: DataFrame, name: str, *order: str, path: str | None = None) -> DataFrame:
+    """Write a job's result as a table to ``path``, by default a fresh folder of the shared work folder, and return it.
 
-    The table is written and returned in the order of the columns named.
+    The table is returned in the order of the columns named.
     """
-    path = work_dir(df.sparkSession, name)
+    path = path or work_dir(df.sparkSession, name)
     readers.write_table(df, path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     return table.orderBy(*order) if order else table
@@ -79,8 +79,9 @@ def approx_daily_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_daily_tasks(_submits(spark, data_dir))
 
 
-def user_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.user_day_grid(_submits(spark, data_dir))
+def user_day_grid(spark: SparkSession, data_dir: str, calendar: str = "observed") -> DataFrame:
+    """Every student on every date of the ``observed`` or the ``continuous`` calendar."""
+    return activity.user_day_grid(_submits(spark, data_dir), calendar)
 
 
 def repeated_attempt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +136,11 @@ def daily_task_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.daily_task_rollup(_submits(spark, data_dir), _tasks(spark, data_dir))
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training rows, exported as a CSV file with a header and read back from it."""
-    path = work_dir(spark, "training-set")
+def training_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The labelled training rows, exported to ``path`` as CSV with a header, sorted by student and day, and read back from it."""
+    path = path or work_dir(spark, "training-set")
     readers.write_training_csv(training.training_set_sorted(_submits(spark, data_dir), _tasks(spark, data_dir)), path)
-    return readers.read_training_csv(spark, path).orderBy("user_id", "day")
+    return readers.read_training_csv(spark, path)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,10 +240,10 @@ def fit_logistic_cv(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
     return modelling.fit_logistic_cv(spark, _training(spark, data_dir), cutoff)
 
 
-def compare_models(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Metrics of the four classifiers; their weights are written as a table beside them."""
+def compare_models(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, weights_table: str = "model_weights") -> DataFrame:
+    """Metrics of the four classifiers; the SQL table ``weights_table`` (model, term, weight) has their weights."""
     report = modelling.compare_models(spark, _training(spark, data_dir), cutoff)
-    _kept(report.weights, "model-weights")
+    catalogue.save_named(report.weights, weights_table)
     return report.metrics
 
 
@@ -288,8 +289,9 @@ def rfm_segments(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_
     return segments.rfm_segments(_submits(spark, data_dir), readers.read_payments(spark, data_dir), score_day, days)
 
 
-def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.churn_backtest(_submits(spark, data_dir), _tasks(spark, data_dir))
+def churn_backtest(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
+    """Accuracy of each month's model; the models' weights are written to ``weights_path``."""
+    return backtest.churn_backtest(_submits(spark, data_dir), _tasks(spark, data_dir), weights_path=weights_path)
 
 
 def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +302,8 @@ def quit_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.quit_tasks(_submits(spark, data_dir))
 
 
-def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.study_sessions(_submits(spark, data_dir))
+def study_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = journeys.SESSION_GAP) -> DataFrame:
+    return journeys.study_sessions(_submits(spark, data_dir), gap)
 
 
 def time_to_first_solve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,12 +339,13 @@ def student_topic_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.student_topic_mastery(_submits(spark, data_dir), _tasks(spark, data_dir))
 
 
-def next_task_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.next_task_suggestions(_submits(spark, data_dir), _tasks(spark, data_dir))
+def next_task_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return catalogue.next_task_suggestions(_submits(spark, data_dir), _tasks(spark, data_dir), k)
 
 
-def calibrated_task_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.calibrated_task_difficulty(_submits(spark, data_dir))
+def calibrated_task_difficulty(spark: SparkSession, data_dir: str, skills_path: str | None = None) -> DataFrame:
+    """Difficulty of every task; the students' skills are written to ``skills_path``."""
+    return catalogue.calibrated_task_difficulty(_submits(spark, data_dir), skills_path)
 
 
 def _stream_source(data_dir: str, table: str = "submits") -> str:
@@ -386,3 +389,8 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None
     A second call with the same folder only folds in dates it lacks.
     """
     return incremental.replay(spark, _submits(spark, data_dir), store or work_dir(spark, "rfm-store"))
+
+
+def weekly_solve_times(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replay the log one date per nightly run into ``store`` and return solve times per week; restarts like the RFM table."""
+    return solve_times.replay(spark, _submits(spark, data_dir), store or work_dir(spark, "solve-times"))
