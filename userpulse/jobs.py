@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, phases, retention, rfm, segments, solve_times, solving, training
+from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, outreach, phases, retention, rfm, segments, solve_times, solving, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_spans, activity_stream
@@ -394,3 +394,11 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None
 def weekly_solve_times(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replay the log one date per nightly run into ``store`` and return solve times per week; restarts like the RFM table."""
     return solve_times.replay(spark, _submits(spark, data_dir), store or work_dir(spark, "solve-times"))
+
+
+def churn_reasons(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE_DAY, k: int = 3) -> DataFrame:
+    return outreach.churn_reasons(_submits(spark, data_dir), _tasks(spark, data_dir), score_day, k)
+
+
+def paying_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outreach.paying_effect(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
