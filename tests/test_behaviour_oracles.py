@@ -1,11 +1,12 @@
 """Feature set A jobs against a DuckDB range self-join with exact distinct counts at sf0.01."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from userpulse import jobs
-from userpulse.plans import sql
+from userpulse.plans import behaviour, sql
 
 QUERIES = [
     "behaviour_streaks",
@@ -26,3 +27,12 @@ def test_matches_reference_sql(spark, data_root, oracle, same, name, folder):
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
     expected = oracle(data_dir, sql.load(name))
     same(actual, expected, list(actual.columns))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_day_equals_its_rows_of_all_days(spark, data_root, same, folder):
+    data_dir = os.path.join(data_root, folder)
+    submits, tasks = jobs._submits(spark, data_dir), jobs._tasks(spark, data_dir)
+    whole = behaviour.set_a(submits, tasks).where("day in (date'2024-09-02', date'2024-09-08', date'2024-11-14', date'2024-11-20', date'2025-01-30')").toPandas()
+    for day in [dt.date(2024, 9, 2), dt.date(2024, 9, 8), dt.date(2024, 11, 14), dt.date(2024, 11, 20), dt.date(2025, 1, 30)]:
+        same(behaviour.set_a_on_day(submits, tasks, day).toPandas(), whole[whole["day"] == day], list(whole.columns))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userpulse.functions.columns import iso_weekday, linear_score, safe_ratio
@@ -214,6 +214,83 @@ def set_a(submits: DataFrame, tasks: DataFrame, until: dt.date | None = None) ->
     return with_longest_streaks(rows).select("day", "user_id", *[name for name, _ in SET_A_WEIGHTS])
 
 
+def _streaks_until(days: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per user: the last active date and its streak, and the longest streaks up to then.
+
+    ``days`` has the users' active dates, ``dates`` every observed date with its number n and
+    the date before it.
+    """
+    by_date = Window.partitionBy("user_id").orderBy("n")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = days.join(P.broadcast_if_small(dates), "day").withColumns({"last_n": F.lag("n").over(by_date), "last_day": F.lag("day").over(by_date)})
+    opens = F.col("last_n").isNull() | (F.col("last_n") < F.col("n") - 1)
+    off = F.when(F.col("last_n").isNull(), F.col("n") - 1).otherwise(F.datediff("day_before", "last_day"))
+    # A streak counts from the silent date before it; one that began with the log counts its dates.
+    silent = F.last(F.when(opens, F.struct("day_before")), True).over(so_far)["day_before"]
+    on = F.coalesce(F.datediff("day", silent), F.col("n"))
+    return rows.select("user_id", "day", "n", off.alias("off"), on.alias("on")).groupBy("user_id").agg(
+        F.max(F.struct("n", "day", "on")).alias("last"), F.max("off").alias("longest_off"), F.max("on").alias("longest_on")
+    )
+
+
+def set_a_on_day(submits: DataFrame, tasks: DataFrame, day: dt.date, window: int = WINDOW) -> DataFrame:
+    """Feature set A of every user on one observed date (no rows on other dates).
+
+    Equals the rows of that date in :func:`set_a`. Streaks follow from each user's active
+    dates, all else from sums over the latest dates, so no panel is built.
+    """
+    ordered = Window.partitionBy(F.lit(0)).orderBy("day")
+    # One row per date.
+    dates = Calendar.of(submits).observed.where(F.col("day") <= F.lit(day))
+    dates = dates.select("day", F.row_number().over(ordered).alias("n"), F.lag("day").over(ordered).alias("day_before"))
+    latest = dates.orderBy(F.desc("day")).limit(window).collect()
+    observed = bool(latest) and latest[0]["day"] == day
+    n, first_row = (latest[0]["n"], latest[-1]["day"]) if observed else (0, day)
+    task_days = _leveled_task_days(submits.where(F.to_date("timestamp") <= F.lit(day)), tasks)
+    active = task_days.groupBy("user_id", "day").agg(F.sum("c_submit").alias("made")).where("made > 0").select("user_id", "day")
+    ago = F.datediff(F.lit(day), "day")
+    recent, earlier, in_rows = ago < window, (ago >= window) & (ago < 2 * window), F.col("day") >= F.lit(first_row)
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, value)), F.lit(0))
+    m = F.col("pairs")
+    # A task that a user tried on several days counts once, so tasks are summed up first.
+    per_task = task_days.groupBy("user_id", "task_id").agg(
+        total(in_rows, F.col("c_submit")).alias("submits"),
+        total(in_rows, F.col("c_solved")).alias("solved"),
+        F.sum("c_solved").alias("solved_total"),
+        total(recent, F.col("c_pos") * m).alias("a"),
+        total(recent, F.col("c_solved") * m).alias("s"),
+        total(recent, F.col("score_solved") * m).alias("score_w"),
+        total(earlier, F.col("score_solved") * m).alias("score_p"),
+        F.max(F.when(recent, (F.col("c_pos") > 0).cast("int"))).alias("u"),
+        *[F.max(F.when(recent, F.col(f"has_{k}"))).alias(f"u{k}") for k in LEVELS],
+        *[F.max(F.when(recent & (F.col("c_solved") > 0), F.col(f"has_{k}"))).alias(f"v{k}") for k in LEVELS],
+    )
+    names = [c for c in per_task.columns if c not in ("user_id", "task_id")]
+    sums = per_task.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in names])
+    users = submits.select("user_id").distinct().where(F.lit(observed))
+    joined = users.join(sums, "user_id", "left").join(_streaks_until(active, dates), "user_id", "left").fillna(0, names)
+    rows = joined.withColumns(
+        {
+            "lvl_now": _level_mean({k: F.col(f"u{k}") for k in LEVELS}, F.col("u")),
+            "slvd_now": _level_mean({k: F.col(f"v{k}") for k in LEVELS}, F.col("s")),
+            "days_offline": F.coalesce(F.datediff(F.lit(day), "last.day"), F.lit(n)).cast("long"),
+        }
+    )
+    return rows.select(
+        F.lit(day).alias("day"),
+        "user_id",
+        F.lit(int(day.isoweekday() >= 6)).alias("is_weekend"),
+        "days_offline",
+        F.greatest(F.col("longest_off").cast("long"), F.col("days_offline")).alias("max_days_off"),
+        F.when(F.col("last.n") == n, F.col("last.on")).otherwise(0).cast("long").alias("days_online"),
+        F.coalesce("longest_on", F.lit(0)).cast("long").alias("max_days_on"),
+        (F.col("submits").cast("double") / F.lit(float(window))).alias("avg_submits_14d"),
+        safe_ratio(F.col("solved"), F.col("submits")).alias("success_rate_14d"),
+        F.col("solved_total").cast("long").alias("solved_total"),
+        *task_mix(rows),
+    )
+
+
 def behaviour_streaks(submits: DataFrame) -> DataFrame:
     """Offline/online streaks and their running maxima on the observed calendar."""
     from userpulse.plans.rfm import observed_counts_panel
@@ -264,10 +341,7 @@ def set_a_score() -> Column:
 
 def behaviour_score(submits: DataFrame, tasks: DataFrame, score_day: dt.date) -> DataFrame:
     """Fixed set A score of every user on ``score_day`` (no rows if it is not an observed date)."""
-    features = set_a(submits, tasks, until=score_day)
-    return features.where(F.col("day") == F.lit(score_day)).select(
-        "day", "user_id", set_a_score().alias("predict_14d")
-    )
+    return set_a_on_day(submits, tasks, score_day).select("day", "user_id", set_a_score().alias("predict_14d"))
 
 
 def behaviour_score_history(submits: DataFrame, tasks: DataFrame) -> DataFrame:
