@@ -87,3 +87,12 @@ def test_training_csv_round_trip(spark, sf0001):
     back = readers.read_training_csv(spark, path)
     assert back.schema == schemas.TRAINING
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_training_file_is_sorted_across_its_parts(spark, sf0001, tmp_path):
+    path = tmp_path / "training"
+    table = jobs.training_set(spark, sf0001, str(path))
+    lines = [line.split(",")[:2] for part in sorted(path.glob("part-*")) for line in part.read_text().splitlines() if not line.startswith("day,")]
+    keys = [(int(user), day) for day, user in lines]
+    assert len(keys) == table.count() > 1000 and len(list(path.glob("part-*"))) > 1
+    assert keys == sorted(keys)

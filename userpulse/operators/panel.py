@@ -86,6 +86,7 @@ def expand_panel(
     lead_days: int = 0,
     partitions: int | None = None,
     users_from_first: bool = False,
+    by_range: bool = False,
 ) -> DataFrame:
     """Dense ``(user_id, day)`` panel over a calendar.
 
@@ -100,7 +101,8 @@ def expand_panel(
     calendar-day windows can see activity just before the log begins. With
     ``users_from_first`` only users present in the first frame (or ``users``) get rows.
 
-    The result is hash partitioned by ``user_id`` and carries ``day_n`` (the day as an
+    The result is hash partitioned by ``user_id``, or with ``by_range`` split into ascending
+    ranges of it, and carries ``day_n`` (the day as an
     integer) for window ordering.
     """
     frames = measures if isinstance(measures, list) else [measures]
@@ -129,13 +131,10 @@ def expand_panel(
     if users is not None:
         entries = entries.unionByName(padded(users.select("user_id"), None, True))
     n = partitions or int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_user = (
-        entries.repartition(n, "user_id")
-        .groupBy("user_id")
-        .agg(
-            *[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))],
-            F.max("anchor").alias("anchored"),
-        )
+    dealt = entries.repartitionByRange(n, "user_id") if by_range else entries.repartition(n, "user_id")
+    per_user = dealt.groupBy("user_id").agg(
+        *[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))],
+        F.max("anchor").alias("anchored"),
     )
     if users_from_first:
         per_user = per_user.where(F.col("anchored"))

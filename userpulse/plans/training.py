@@ -41,10 +41,10 @@ def daily_task_rollup(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     return rollups.daily_task_rollup(submits, tasks, broadcast=lambda _df: cat)
 
 
-def set_b_panel(submits: DataFrame, tasks: DataFrame, calendar: Calendar) -> DataFrame:
+def set_b_panel(submits: DataFrame, tasks: DataFrame, calendar: Calendar, by_range: bool = False) -> DataFrame:
     daily = daily_task_rollup(submits, tasks).select("user_id", "day", *DAILY)
     users = submits.select("user_id").distinct()
-    return P.expand_panel(daily, calendar, P.OBSERVED, users=users, fill=DAILY, present="on")
+    return P.expand_panel(daily, calendar, P.OBSERVED, users=users, fill=DAILY, present="on", by_range=by_range)
 
 
 def set_b_from_panel(panel: DataFrame, window: int = 14) -> DataFrame:
@@ -83,7 +83,12 @@ def training_set(submits: DataFrame, tasks: DataFrame, calendar: Calendar | None
 
 
 def training_set_sorted(submits: DataFrame, tasks: DataFrame) -> DataFrame:
-    return training_set(submits, tasks).orderBy("user_id", "day")
+    """The training set in the order of student and day.
+
+    Students are dealt out in ranges before their rows are built, so the many finished rows
+    need no global sort.
+    """
+    return set_b_from_panel(set_b_panel(submits, tasks, Calendar.of(submits), by_range=True)).sortWithinPartitions("user_id", "day")
 
 
 def mature(training: DataFrame, cutoff: dt.date) -> DataFrame:
