@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.plans import activity, backtest, behaviour, catalogue, hazard, incremental, journeys, modelling, monetary, outreach, phases, retention, rfm, segments, solve_times, solving, training
+from userpulse.plans import activity, backtest, behaviour, catalogue, forecasts, hazard, incremental, journeys, knowledge, modelling, monetary, outreach, phases, retention, rfm, segments, solve_times, solving, training
 from userpulse.session import work_dir
 from userpulse.sources import readers
 from userpulse.streaming import activity_spans, activity_stream
@@ -19,6 +19,8 @@ from userpulse.streaming import activity_spans, activity_stream
 # Scoring date of the published scores, and the label cutoff 14 days before it.
 SCORE_DAY = dt.date(2025, 1, 30)
 CUTOFF = dt.date(2025, 1, 16)
+# A date whose following 30 days the log covers, so that its forecast can be checked.
+YEAR_END = dt.date(2024, 12, 31)
 TOP_K = 100
 
 
@@ -339,6 +341,11 @@ def student_topic_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.student_topic_mastery(_submits(spark, data_dir), _tasks(spark, data_dir))
 
 
+def topic_knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each student knew a topic on each date; the SQL tables ``topic_chances`` and ``topic_fit_rounds`` tell how topics were fitted."""
+    return knowledge.topic_knowledge(_submits(spark, data_dir), _tasks(spark, data_dir))
+
+
 def next_task_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return catalogue.next_task_suggestions(_submits(spark, data_dir), _tasks(spark, data_dir), k)
 
@@ -402,3 +409,13 @@ def churn_reasons(spark: SparkSession, data_dir: str, score_day: dt.date = SCORE
 
 def paying_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.paying_effect(_submits(spark, data_dir), readers.read_payments(spark, data_dir))
+
+
+def churn_probability(spark: SparkSession, data_dir: str, score_days: tuple[dt.date, ...] = (CUTOFF, SCORE_DAY)) -> DataFrame:
+    """Each student's chance to leave; the SQL tables ``churn_probability_weights`` and ``churn_probability_report`` have the models and how they did."""
+    return forecasts.churn_probability(_submits(spark, data_dir), _tasks(spark, data_dir), score_days)
+
+
+def expected_spend(spark: SparkSession, data_dir: str, score_days: tuple[dt.date, ...] = (YEAR_END, SCORE_DAY), days: int = 30) -> DataFrame:
+    """What each paying student will spend next; the SQL table ``expected_spend_report`` compares past forecasts with what came in."""
+    return forecasts.expected_spend(_submits(spark, data_dir), readers.read_payments(spark, data_dir), score_days, days)
