@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from userpulse.llm import components, exact_dedup, line_dedup, simhash_dedup
 
@@ -28,6 +29,22 @@ def test_index_splits_and_chains(spark, tmp_path):
     assert {r["chain"] for r in index.select("chain").collect()} == {0}
 
 
+def test_texts_that_share_a_hash_are_chained(spark, tmp_path):
+    # The length stands in for a hash, so that many different texts meet in one chain.
+    texts = ["aa", "bb", "aa", None, "", "ccc", "bb", "aa", "dd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = exact_dedup.build_index(docs, str(tmp_path / "index"), capacity=1, key=lambda text: F.length(text).cast("long") * 2**61)
+    found = {(r["text_hash"] >> 61, r["keep_id"], r["group_size"]) for r in index.collect()}
+    assert found == {(2, 7, 3), (2, 6, 2), (2, 8, 1), (0, 4, 2), (3, 5, 1)}
+    assert sorted(r["chain"] for r in index.where("text_hash div 2305843009213693952 = 2").collect()) == [0, 1, 2]
+    assert index.select("bucket").distinct().count() == 3
+
+
+def test_small_buckets_give_the_same_groups(documents):
+    rows = lambda **k: sorted(map(str, exact_dedup.mark_duplicates(documents, **k).collect()))
+    assert rows(capacity=1) == rows()
+
+
 def test_directory_splits_only_full_buckets():
     assert exact_dedup.split_buckets({0: 5, 1: 5, 7: 1}, 5, depth=3) == [0, 1, 2, 2, 4, 4, 4, 4]
 

@@ -2,13 +2,15 @@
 
 Every distinct text has one entry in the index, addressed by the leading bits of its hash.
 A directory maps those bits to buckets: while a bucket holds too many entries, the
-directory looks at one more bit there and the bucket splits in two. Bucket ranges are
-owned by tasks, each of which writes its buckets' files. Different texts with one hash are
-chained in the bucket; texts are told apart by their bytes, never by the hash alone.
+directory looks at one more bit there and the bucket splits in two. Texts go to the bucket
+that the directory names, and copies are found there, by hash and then by their bytes.
+Different texts with one hash are chained. Tasks own ranges of buckets and write their files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from userpulse.llm.tables import carried
 from userpulse.session import work_dir
 
 # Entries that a bucket may hold before it splits.
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 100_000
 # The directory's size is bounded by two to this power.
 MAX_DEPTH = 16
 
@@ -42,34 +44,33 @@ def _slot(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
 
 
-def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def build_index(
+    docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", capacity: int = BUCKET_ENTRIES, key: Callable[[Column], Column] = F.xxhash64
+) -> DataFrame:
     """Write the index of all texts to ``folder`` and return it.
 
     One row per distinct text: bucket, text_hash, chain (0 unless other texts share the
-    hash), text_sha256, keep_id (largest doc_id) and group_size. Copies are combined before
-    they are shuffled, so a text that fills a third of the table is no hot spot. A null
-    text counts as empty; ``folder`` must not exist yet.
+    hash), text_sha256, keep_id (largest doc_id) and group_size. A bucket holds up to
+    ``capacity`` different hashes. Copies are combined before they are shuffled, so a text
+    that fills a third of the table is no hot spot. A null text counts as empty; ``folder``
+    must not exist yet. ``key`` makes the 64-bit hash of a text.
     """
     spark = docs.sparkSession
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Grouping by the text itself compares bytes wherever hashes meet.
+    whole = F.coalesce(F.col(text), F.lit(""))
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), key(whole).alias("text_hash"))
+    hashes = keyed.select("text_hash").distinct()
+    # At most 2 ** MAX_DEPTH small rows, here and in the directory.
+    sizes = {r["slot"]: r["count"] for r in hashes.groupBy(_slot(F.col("text_hash")).alias("slot")).count().collect()}
+    directory = spark.createDataFrame(list(enumerate(split_buckets(sizes, capacity))), "slot int, bucket int")
+    routed = keyed.withColumn("slot", _slot(F.col("text_hash"))).join(F.broadcast(directory), "slot")
     entries = (
-        keyed.groupBy(F.xxhash64("text").alias("text_hash"), "text")
+        routed.groupBy("bucket", "text_hash", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("text_hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select("bucket", "text_hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
-    sizes = {r["slot"]: r["count"] for r in entries.groupBy(_slot(F.col("text_hash")).alias("slot")).count().collect()}
-    directory = spark.createDataFrame(list(enumerate(split_buckets(sizes, capacity))), "slot int, bucket int")
     chained = F.row_number().over(Window.partitionBy("bucket", "text_hash").orderBy("text_sha256")) - 1
-    index = (
-        # At most 2 ** MAX_DEPTH small rows.
-        entries.withColumn("slot", _slot(F.col("text_hash")))
-        .join(F.broadcast(directory), "slot")
-        .select("bucket", "text_hash", chained.alias("chain"), "text_sha256", "keep_id", "group_size")
-    )
-    index.repartitionByRange("bucket", "text_hash").sortWithinPartitions("bucket", "text_hash").write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    index = entries.repartitionByRange("bucket", "text_hash").select("bucket", "text_hash", chained.alias("chain"), "text_sha256", "keep_id", "group_size")
+    index.write.partitionBy("bucket").parquet(f"{folder}/buckets")
     return spark.read.schema(index.schema).parquet(f"{folder}/buckets").select(*index.columns)
 
 
@@ -79,8 +80,8 @@ def mark_duplicates(docs: DataFrame, folder: str | None = None, doc_id: str = "d
     Of rows with equal texts the one with the largest doc_id is kept; a doc_id that occurs
     twice with one text keeps both rows, as nothing tells them apart. A group in which every
     doc_id is null has a null keep_id and keeps its rows. The index goes to ``folder``, by
-    default a fresh one in the shared work folder. Existing columns with the added names
-    are replaced.
+    default a fresh one in the shared work folder; documents find their entry there by hash
+    and SHA-256. Existing columns with the added names are replaced.
     """
     index = build_index(docs, folder or work_dir(docs.sparkSession, "text-index"), doc_id, text, capacity)
     whole = F.coalesce(F.col(text), F.lit(""))
