@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userpulse.functions.columns import to_day
@@ -36,11 +36,16 @@ def topic_histories(submits: DataFrame, tasks: DataFrame) -> DataFrame:
     """
     solved = F.coalesce(F.col("is_solved"), F.lit(False))
     attempts = submits.dropDuplicates(["submit_id"]).select("user_id", "task_id", F.struct("timestamp", "submit_id", solved.alias("solved")).alias("attempt"))
-    tried = attempts.join(task_topics(tasks), "task_id").groupBy("user_id", "topic").agg(F.array_sort(F.collect_list("attempt")).alias("tried"))
-    day = lambda at: to_day(F.get("tried", at)["timestamp"])
-    last_of_day = F.filter(F.sequence(F.lit(0), F.size("tried") - 1), lambda at: ~day(at).eqNullSafe(day(at + 1)))
-    results = F.array_join(F.transform("tried", lambda a: F.when(a["solved"], "1").otherwise("0")), "")
-    return tried.select("user_id", "topic", results.alias("results"), last_of_day.alias("ends"), F.transform(last_of_day, day).alias("days"))
+    tried = attempts.join(task_topics(tasks), "task_id").groupBy("user_id", "topic").agg(F.collect_list("attempt").alias("tried"))
+
+    def history(ordered: Column) -> Column:
+        day = lambda at: to_day(F.get(ordered, at)["timestamp"])
+        last_of_day = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda at: ~day(at).eqNullSafe(day(at + 1)))
+        results = F.array_join(F.transform(ordered, lambda a: F.when(a["solved"], "1").otherwise("0")), "")
+        return F.struct(results.alias("results"), last_of_day.alias("ends"), F.transform(last_of_day, day).alias("days"))
+
+    # As the argument of a function the attempts are sorted once, not again for each of them.
+    return tried.select("user_id", "topic", F.inline(F.transform(F.array(F.array_sort("tried")), history)))
 
 
 def _blocks(results: np.ndarray) -> Iterator[np.ndarray]:
