@@ -57,60 +57,56 @@ def _blocks(results: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class _Histories:
-    """A block of histories, longest first: the attempts of step t are those of the first histories."""
+    """A block of histories, longest first, end to end: the attempts of step t are those of the first histories.
 
-    def __init__(self, results: np.ndarray):
+    Only what depends on the attempt before or after is computed step by step, as one
+    history may have very many.
+    """
+
+    def __init__(self, results: np.ndarray, chances: np.ndarray):
         lengths = np.array([len(r) for r in results], dtype=np.int64)
         self.starts = np.cumsum(lengths) - lengths
-        self.right = np.frombuffer("".join(results).encode(), np.uint8) == ord("1")
         self.steps = [self.starts[: np.searchsorted(-lengths, -t)] + t for t in range(lengths[0])]
-
-    def chance_of_result(self, at: np.ndarray, guess: np.ndarray, slip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of each result if the topic is known, and if it is not."""
-        right, n = self.right[at], len(at)
-        return np.where(right, 1 - slip[:n], slip[:n]), np.where(right, guess[:n], 1 - guess[:n])
-
-    def follow(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.right = np.frombuffer("".join(results).encode(), np.uint8) == ord("1")
+        self.last = np.zeros(len(self.right), dtype=bool)
+        self.last[self.starts + lengths - 1] = True
+        self.first, self.learn, guess, slip = chances.T
+        self.learn_at, guess, slip = (np.repeat(c, lengths) for c in (self.learn, guess, slip))
+        # The chance of each result if the topic is known, and if it is not.
+        self.if_known = np.where(self.right, 1 - slip, slip)
+        self.if_not = np.where(self.right, guess, 1 - guess)
+
+    def follow(self) -> tuple[np.ndarray, np.ndarray]:
         """For each attempt: the chance that the topic was known, given the results so far, and the chance of its result."""
-        first, learn, guess, slip = chances.T
         known, likely = np.empty(len(self.right)), np.empty(len(self.right))
-        before = first
+        before = self.first
         for at in self.steps:
             before = before[: len(at)]
-            if_known, if_not = self.chance_of_result(at, guess, slip)
-            likely[at] = before * if_known + (1 - before) * if_not
-            known[at] = before * if_known / likely[at]
-            before = known[at] + (1 - known[at]) * learn[: len(at)]
+            hit = before * self.if_known[at]
+            chance = hit + (1 - before) * self.if_not[at]
+            now = hit / chance
+            likely[at], known[at] = chance, now
+            before = now + (1 - now) * self.learn[: len(at)]
         return known, likely
 
-    def expected(self, chances: np.ndarray) -> np.ndarray:
+    def expected(self) -> np.ndarray:
         """Per history: log-likelihood, then expected cases and hits of each chance, given all results."""
-        _, learn, guess, slip = chances.T
-        known, likely = self.follow(chances)
-        out = np.zeros((len(chances), 1 + 2 * len(CHANCES)))
+        known, likely = self.follow()
         # How much likelier the later results are than foretold, if the topic is known now or not.
-        later_known, later_not = np.ones(len(chances)), np.ones(len(chances))
-        after = 0
-        for at in reversed(self.steps):
-            n = len(at)
-            # Histories that go on after this attempt may have learned the topic in between.
-            learned = (1 - known[at[:after]]) * learn[:after] * later_known[:after]
-            later_not[:after] = learn[:after] * later_known[:after] + (1 - learn[:after]) * later_not[:after]
-            knows, not_yet = known[at] * later_known[:n], (1 - known[at]) * later_not[:n]
-            right = self.right[at]
-            out[:n, 0] += np.log(likely[at])
-            out[:after, 3] += not_yet[:after]
-            out[:after, 4] += learned
-            out[:n, 5] += not_yet
-            out[:n, 6] += not_yet * right
-            out[:n, 7] += knows
-            out[:n, 8] += knows * ~right
-            if_known, if_not = self.chance_of_result(at, guess, slip)
-            later_known[:n] *= if_known / likely[at]
-            later_not[:n] *= if_not / likely[at]
-            after = n
-        out[:, 1], out[:, 2] = 1, knows
-        return out
+        later_known, later_not = np.ones(len(known)), np.ones(len(known))
+        if_known, if_not = self.if_known / likely, self.if_not / likely
+        for at in reversed(self.steps[1:]):
+            learn = self.learn[: len(at)]
+            ahead = if_known[at] * later_known[at]
+            later_known[at - 1] = ahead
+            later_not[at - 1] = learn * ahead + (1 - learn) * if_not[at] * later_not[at]
+        knows, not_yet = known * later_known, (1 - known) * later_not
+        # A topic can be seen to be learned only where another attempt follows.
+        learned = (1 - known) * self.learn_at * later_known
+        sums = np.add.reduceat(
+            np.column_stack([np.log(likely), not_yet * ~self.last, learned * ~self.last, not_yet, not_yet * self.right, knows, knows * ~self.right]), self.starts
+        )
+        return np.column_stack([sums[:, 0], np.ones(len(sums)), knows[self.starts], sums[:, 1:]])
 
 
 def fit_topics(histories: DataFrame) -> tuple[dict[str, np.ndarray], list[tuple[str, int, float]]]:
@@ -136,7 +132,7 @@ def fit_topics(histories: DataFrame) -> tuple[dict[str, np.ndarray], list[tuple[
                 pdf, topic = pdf[moving[topic]], topic[moving[topic]]
                 results, students = pdf["results"].to_numpy(), pdf["students"].to_numpy()
                 for part in _blocks(results):
-                    np.add.at(total, topic[part], _Histories(results[part]).expected(chances[topic[part]]) * students[part, None])
+                    np.add.at(total, topic[part], _Histories(results[part], chances[topic[part]]).expected() * students[part, None])
             found = np.flatnonzero(total[:, 1])
             yield pd.DataFrame({"topic": found, "sums": list(total[found])})
 
@@ -176,8 +172,8 @@ def topic_knowledge(submits: DataFrame, tasks: DataFrame, chances_table: str = "
             of_topic = np.array([chances[t] for t in pdf["topic"]]).reshape(-1, len(CHANCES))
             knowledge = np.empty(len(pdf), dtype=object)
             for part in _blocks(results):
-                block = _Histories(results[part])
-                known, _ = block.follow(of_topic[part])
+                block = _Histories(results[part], of_topic[part])
+                known, _ = block.follow()
                 for row, start in zip(part, block.starts, strict=True):
                     knowledge[row] = known[start + ends[row]]
             yield pdf[["user_id", "topic", "days"]].assign(knowledge=knowledge)
