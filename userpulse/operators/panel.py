@@ -13,6 +13,7 @@ exchange. Only the active user-days cross the network.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from userpulse.functions.columns import day_number, to_day
 # Largest table broadcast without a shuffle; the bound is a row count, checked before use.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Panel rows of one partition, so that a task's memory stays the same however many users there are.
+PARTITION_ROWS = 500_000
+
 OBSERVED = "observed"
 CONTINUOUS = "continuous"
 
@@ -43,12 +47,14 @@ class Calendar:
     """The dates of the attempt log.
 
     ``observed`` holds every date with at least one attempt; ``lo`` and ``hi`` are the
-    first and last of them. The observed dates are few (one row per date) and cached.
+    first and last of them, and ``users`` about how many users it has. The observed dates are
+    few (one row per date) and cached.
     """
 
     observed: DataFrame
     lo: dt.date | None
     hi: dt.date | None
+    users: int = 0
 
     @property
     def span(self) -> int:
@@ -57,8 +63,8 @@ class Calendar:
     @classmethod
     def of(cls, submits: DataFrame, ts: str = "timestamp") -> Calendar:
         observed = submits.select(to_day(ts).alias("day")).distinct().persist()
-        lo, hi = observed.agg(F.min("day"), F.max("day")).first()
-        return cls(observed, lo, hi)
+        lo, hi, users = submits.agg(F.min(to_day(ts)), F.max(to_day(ts)), F.approx_count_distinct("user_id")).first()
+        return cls(observed, lo, hi, users)
 
     def last_settled(self, horizon: int) -> dt.date | None:
         """The latest observed date that ``horizon`` others follow; None if there is none."""
@@ -130,7 +136,8 @@ def expand_panel(
         entries = entries.unionByName(padded(parts[i], i, False))
     if users is not None:
         entries = entries.unionByName(padded(users.select("user_id"), None, True))
-    n = partitions or int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(least, math.ceil(calendar.users * (calendar.span + lead_days) / PARTITION_ROWS))
     dealt = entries.repartitionByRange(n, "user_id") if by_range else entries.repartition(n, "user_id")
     per_user = dealt.groupBy("user_id").agg(
         *[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))],
