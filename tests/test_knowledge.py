@@ -3,7 +3,9 @@
 import datetime as dt
 import math
 import os
+import time
 
+import numpy as np
 import pytest
 
 from userpulse import jobs
@@ -83,6 +85,28 @@ def test_blocks_of_long_histories(spark, monkeypatch):
     assert whole["t"] == pytest.approx(_fit([[c == "1" for c in r] for r in results]), abs=1e-9)
 
 
+def test_large_topics_are_fitted_alike(spark, monkeypatch):
+    rows = [("t", "01" * 40), ("t", "1"), ("t", "0011"), ("u", "0" * 30 + "1" * 30), ("u", "0101")] * 5
+    histories = spark.createDataFrame(rows, "topic string, results string")
+    chances, rounds = knowledge.fit_topics(histories)
+    monkeypatch.setattr(knowledge, "BLOCK", 70)
+    in_passes, its_rounds = knowledge.fit_topics(histories)
+    assert {t: list(c) for t, c in in_passes.items()} == {t: pytest.approx(c, abs=1e-9) for t, c in chances.items()}
+    assert [r[:2] for r in sorted(its_rounds)] == [r[:2] for r in sorted(rounds)]
+
+
+def test_very_long_history():
+    # A made-up student with a million attempts: one pass takes no step for each of them.
+    rng = np.random.default_rng(0)
+    results = np.array(["".join(rng.choice(["0", "1"], 1_000_000)), "0011"], dtype=object)
+    begun = time.monotonic()
+    sums = [knowledge._Histories(results[part], np.tile(knowledge.START, (len(part), 1))).expected() for part in knowledge._blocks(results)]
+    assert time.monotonic() - begun < 2
+    assert np.isfinite(np.concatenate(sums)).all()
+    # Every attempt was made either knowing the topic or not.
+    assert np.concatenate(sums)[:, [5, 7]].sum(axis=1) == pytest.approx([1_000_000, 4])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_likelihood_never_falls(spark, data_root, folder):
     rows = jobs.topic_knowledge(spark, os.path.join(data_root, folder)).toPandas()
