@@ -125,6 +125,17 @@ def test_hazard_is_where_the_likelihood_is_flat(spark, sf0001):
     assert [found[f]["std_error"] for f in hazard.FEATURES] == pytest.approx(errors, rel=1e-6)
 
 
+def test_hazard_with_a_case_far_from_all_others(spark):
+    # Made-up cases; one that is alone in its group says nothing about the risk.
+    cases = [(k, float(a), int((7 * i + 3 * k) % 10 < 8 - a)) for k in range(3) for a in range(5) for i in range(200)]
+    schema = "k int, a double, left int"
+    fit = lambda rows: hazard.fit_hazard(spark.createDataFrame(rows, schema), ("a",), "k", "left")
+    (want, error), (found, its_error) = fit(cases), fit([*cases, (3, 1e6, 1)])
+    assert want[0] < -0.1
+    assert found == pytest.approx(want, rel=1e-6)
+    assert its_error == pytest.approx(error, rel=1e-6)
+
+
 @pytest.mark.parametrize("plan", [solving.task_paths, solving.gateway_tasks, solving.close_solving_pairs, phases.activity_phases])
 def test_an_empty_log_gives_no_rows(spark, plan):
     assert plan(_log(spark, [])).isEmpty()

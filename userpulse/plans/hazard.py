@@ -39,9 +39,15 @@ def fit_hazard(cases: DataFrame, features: tuple[str, ...] = FEATURES, group: st
 
     def sums(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         margin = sum((float(w[i]) * F.col(f"x{i}") for i in range(1, p)), float(w[0]) * F.col("x0"))
+        # Each group is measured from its case of highest risk, so that cases far from the others neither overflow nor cancel out.
+        highest = ready.groupBy(group).agg(F.max(F.struct(margin.alias("top"), *[F.col(f"x{i}").alias(f"c{i}") for i in range(p)])).alias("case"))
+        measured = ready.join(F.broadcast(highest.select(group, "case.*")), group).select(
+            group, "_event", (margin - F.col("top")).alias("margin"), *[(F.col(f"x{i}") - F.col(f"c{i}")).alias(f"x{i}") for i in range(p)]
+        )
+        margin = F.col("margin")
         risk = F.exp(margin)
         rows = (
-            ready.groupBy(group)
+            measured.groupBy(group)
             .agg(
                 F.sum("_event"), F.sum(F.col("_event") * margin), F.sum(risk),
                 *[F.sum(F.col("_event") * F.col(f"x{i}")) for i in range(p)],
