@@ -1,6 +1,7 @@
 """Typed reads: declared schema, safe widening, loud failures, and nothing dropped."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -96,3 +97,12 @@ def test_training_file_is_sorted_across_its_parts(spark, sf0001, tmp_path):
     keys = [(int(user), day) for day, user in lines]
     assert len(keys) == table.count() > 1000 and len(list(path.glob("part-*"))) > 1
     assert keys == sorted(keys)
+
+
+def test_training_file_shape_deals_out_no_finished_rows(spark, sf0001, monkeypatch):
+    written = []
+    write = readers.write_training_csv
+    monkeypatch.setattr(readers, "write_training_csv", lambda df, *args: (written.append(df), write(df, *args)))
+    assert jobs.training_file_shape(spark, sf0001).first()["n_rows"] == jobs.training_set_mature(spark, sf0001).dropna().count()
+    # Only the students are dealt out, before their rows are built.
+    assert "day" not in "".join(re.findall(r"rangepartitioning\((.*)\)", written[0]._jdf.queryExecution().executedPlan().toString()))
