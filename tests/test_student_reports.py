@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from userpulse import jobs
-from userpulse.operators import difficulty
+from userpulse.operators import difficulty, suggestions
 from userpulse.plans import backtest, catalogue, journeys, sql
 from userpulse.sources import schemas
 
@@ -112,3 +112,23 @@ def test_jobs_read_named_tables_like_files(spark, sf0001, same, tmp_path):
     named = jobs.publish_attempts(spark, "database:study").toPandas()
     same(named, jobs.publish_attempts(spark, sf0001).toPandas())
     spark.sql("DROP DATABASE study CASCADE")
+
+
+def test_suggestions_come_from_blocks_of_students_and_tasks(spark, monkeypatch):
+    # Several blocks of students and of tasks, though the tables are small.
+    monkeypatch.setattr(suggestions, "BLOCK_SOLVES", 100)
+    monkeypatch.setattr(suggestions, "MATRIX_CELLS", 30)
+    solved = {u: {t for t in range(1, 16) if (u * t + u // 7) % 5 < 2} for u in range(1, 61)}
+    at = dt.datetime(2024, 1, 1)
+    submits = _submits(spark, [(100 * u + t, at, u, t, 1, 1.0, True) for u, own in solved.items() for t in own])
+    tasks = spark.range(1, 16).withColumnRenamed("id", "task_id")
+    found = catalogue.next_task_suggestions(submits, tasks, 3)
+    solvers = {t: {u for u in solved if t in solved[u]} for t in range(1, 16)}
+    close = lambda a, b: len(solvers[a] & solvers[b]) / (len(solvers[a]) * len(solvers[b])) ** 0.5
+    expected = set()
+    for user, own in solved.items():
+        scores = sorted((-round(sum(close(t, s) for s in own), 9), t) for t in range(1, 16) if t not in own and solvers[t])
+        expected |= {(user, i + 1, t) for i, (score, t) in enumerate(scores[:3]) if score < 0}
+    assert {(r["user_id"], r["rank"], r["task_id"]) for r in found.collect()} == expected
+    # No rows for each student, solved task and task close to it.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
