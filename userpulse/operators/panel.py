@@ -66,6 +66,11 @@ class Calendar:
         lo, hi, users = submits.agg(F.min(to_day(ts)), F.max(to_day(ts)), F.approx_count_distinct("user_id")).first()
         return cls(observed, lo, hi, users)
 
+    def partitions(self, spark: SparkSession, lead_days: int = 0) -> int:
+        """Into how many partitions a panel's users are dealt."""
+        least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(least, math.ceil(self.users * (self.span + lead_days) / PARTITION_ROWS))
+
     def last_settled(self, horizon: int) -> dt.date | None:
         """The latest observed date that ``horizon`` others follow; None if there is none."""
         latest = self.observed.orderBy(F.desc("day")).limit(horizon + 1).collect()
@@ -136,8 +141,7 @@ def expand_panel(
         entries = entries.unionByName(padded(parts[i], i, False))
     if users is not None:
         entries = entries.unionByName(padded(users.select("user_id"), None, True))
-    least = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = partitions or max(least, math.ceil(calendar.users * (calendar.span + lead_days) / PARTITION_ROWS))
+    n = partitions or calendar.partitions(frames[0].sparkSession, lead_days)
     dealt = entries.repartitionByRange(n, "user_id") if by_range else entries.repartition(n, "user_id")
     per_user = dealt.groupBy("user_id").agg(
         *[F.map_from_entries(F.collect_list(f"e{i}")).alias(f"m{i}") for i in range(len(frames))],

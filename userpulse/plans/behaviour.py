@@ -129,7 +129,9 @@ def set_a_panel(
     level k), ``score_w``/``score_p`` (success scores in the last 14 days and the 14 before)
     and the same level means 14 days earlier (``lvl_prev``, ``slvd_prev``).
     """
-    task_days = _leveled_task_days(submits, tasks)
+    # Dealt out by user before each row becomes one for every class, so that these many rows
+    # are never shuffled: windows and sums over them stay within the user.
+    task_days = _leveled_task_days(submits, tasks).repartition(calendar.partitions(submits.sparkSession), "user_id")
     per_day = coverage_events(_sightings_and_sums(task_days), CLASSES, WINDOW, carry=DAILY_SUMS)
     zeros = {c: 0 for c in ("n_submits", "n_solved", "a_day", "s_day")}
     zeros.update({f"d{c}": 0 for c in CLASSES})
