@@ -1,7 +1,11 @@
 """How the student-by-date panel is dealt out."""
 
 import datetime as dt
+import math
 
+import pytest
+
+from userpulse import jobs
 from userpulse.operators import panel as P
 
 
@@ -14,3 +18,19 @@ def test_partitions_grow_with_the_panel(spark, monkeypatch):
     # 1000 students on 20 dates; their number is known to within a few hundredths.
     assert panel.rdd.getNumPartitions() >= 35
     assert panel.count() == 20_000
+
+
+@pytest.mark.parametrize(
+    "job, keys",
+    [
+        (jobs.daily_task_rollup, ["user_id", "day"]),
+    ],
+)
+def test_partitions_grow_with_the_log(spark, sf0001, monkeypatch, job, keys):
+    dealt, repartition = [], type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *by: dealt.append((n, list(by))) or repartition(df, n, *by))
+    monkeypatch.setattr(P, "PARTITION_ROWS", 100)
+    result = job(spark, sf0001)
+    attempts = jobs.load_submits(spark, sf0001)
+    assert (math.ceil(attempts.count() / 100), keys) in dealt
+    assert result.count() > 0
