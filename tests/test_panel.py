@@ -24,6 +24,7 @@ def test_partitions_grow_with_the_panel(spark, monkeypatch):
     "job, keys",
     [
         (jobs.daily_task_rollup, ["user_id", "day"]),
+        (jobs.task_completion_rate_14d, ["user_id", "day"]),
         (jobs.student_topic_mastery, ["user_id", "topic"]),
     ],
 )

@@ -354,7 +354,8 @@ def behaviour_score_history(submits: DataFrame, tasks: DataFrame) -> DataFrame:
 def task_completion_rate(submits: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct tasks attempted (positive attempt number) and solved in the last 14 calendar days."""
     calendar = Calendar.of(submits)
-    task_days = rollups.user_task_days(submits)
+    # Dealt out by user, so that windows and sums over the sightings stay within the user.
+    task_days = rollups.user_task_days(submits).repartition(calendar.partitions(submits.sparkSession), "user_id")
     sightings = task_days.select(
         "user_id",
         F.col("task_id").alias("item"),
