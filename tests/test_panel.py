@@ -26,6 +26,7 @@ def test_partitions_grow_with_the_panel(spark, monkeypatch):
         (jobs.daily_task_rollup, ["user_id", "day"]),
         (jobs.task_completion_rate_14d, ["user_id", "day"]),
         (jobs.student_topic_mastery, ["user_id", "topic"]),
+        (jobs.study_sessions, ["user_id"]),
     ],
 )
 def test_partitions_grow_with_the_log(spark, sf0001, monkeypatch, job, keys):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from userpulse.functions.columns import to_day
 from userpulse.operators import rollups
-from userpulse.operators.panel import Calendar
+from userpulse.operators.panel import Calendar, dealt
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
@@ -25,7 +25,8 @@ def study_sessions(submits: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataF
     joined across midnight, so no task orders more than one student's date. What is left per
     student to join is bounded by the calendar, and a session's task set by the catalogue.
     """
-    once = rollups.with_day(submits).repartition("user_id", "day").dropDuplicates(["user_id", "day", "submit_id"])
+    attempts = submits.count()
+    once = dealt(rollups.with_day(submits), "user_id", "day", rows=attempts).dropDuplicates(["user_id", "day", "submit_id"])
     in_day = Window.partitionBy("user_id", "day").orderBy("timestamp")
 
     def opens(start: str, previous_end):
@@ -43,7 +44,7 @@ def study_sessions(submits: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataF
         )
     )
     by_user = Window.partitionBy("user_id").orderBy("start")
-    joined = parts.withColumn("opened", opens("start", F.lag("end").over(by_user)))
+    joined = dealt(parts, "user_id", rows=attempts).withColumn("opened", opens("start", F.lag("end").over(by_user)))
     sessions = (
         joined.withColumn("session_start", F.max("opened").over(by_user))
         .groupBy("user_id", "session_start")
