@@ -27,6 +27,7 @@ def test_partitions_grow_with_the_panel(spark, monkeypatch):
         (jobs.task_completion_rate_14d, ["user_id", "day"]),
         (jobs.student_topic_mastery, ["user_id", "topic"]),
         (jobs.study_sessions, ["user_id"]),
+        (jobs.publish_attempts, ["submit_id"]),
     ],
 )
 def test_partitions_grow_with_the_log(spark, sf0001, monkeypatch, job, keys):
