@@ -25,6 +25,7 @@ def test_partitions_grow_with_the_panel(spark, monkeypatch):
     [
         (jobs.daily_task_rollup, ["user_id", "day"]),
         (jobs.task_completion_rate_14d, ["user_id", "day"]),
+        (jobs.behaviour_score, ["user_id"]),
         (jobs.student_topic_mastery, ["user_id", "topic"]),
         (jobs.study_sessions, ["user_id"]),
         (jobs.publish_attempts, ["submit_id"]),
@@ -36,5 +37,7 @@ def test_partitions_grow_with_the_log(spark, sf0001, monkeypatch, job, keys):
     monkeypatch.setattr(P, "PARTITION_ROWS", 100)
     result = job(spark, sf0001)
     attempts = jobs.load_submits(spark, sf0001)
+    if job is jobs.behaviour_score:
+        attempts = attempts.where(attempts.timestamp < dt.datetime.combine(jobs.SCORE_DAY + dt.timedelta(days=1), dt.time()))
     assert (math.ceil(attempts.count() / 100), keys) in dealt
     assert result.count() > 0

@@ -248,7 +248,9 @@ def set_a_on_day(submits: DataFrame, tasks: DataFrame, day: dt.date, window: int
     latest = dates.orderBy(F.desc("day")).limit(window).collect()
     observed = bool(latest) and latest[0]["day"] == day
     n, first_row = (latest[0]["n"], latest[-1]["day"]) if observed else (0, day)
-    task_days = _leveled_task_days(submits.where(F.to_date("timestamp") <= F.lit(day)), tasks)
+    # Dealt out by user, as all sums below are per user.
+    until = submits.where(F.to_date("timestamp") <= F.lit(day))
+    task_days = P.dealt(_leveled_task_days(until, tasks), "user_id", rows=until.count())
     active = task_days.groupBy("user_id", "day").agg(F.sum("c_submit").alias("made")).where("made > 0").select("user_id", "day")
     ago = F.datediff(F.lit(day), "day")
     recent, earlier, in_rows = ago < window, (ago >= window) & (ago < 2 * window), F.col("day") >= F.lit(first_row)
